@@ -48,7 +48,7 @@ def audit_counts(spark: SparkSession, data_dir: str, since: str = STANDARD_WATER
 
 AUDIT_COUNTS_SQL = f"""WITH {JOINED_BATCH_CTE}
 SELECT count(*) AS rows_in, CAST(52 AS INTEGER) AS columns_in,
-       count_if(last_updated_ts > TIMESTAMP '{STANDARD_WATERMARK}'
+       count(*) FILTER (WHERE last_updated_ts > TIMESTAMP '{STANDARD_WATERMARK}'
                 AND last_updated_ts <= TIMESTAMP '{STANDARD_RUN_TS}') AS rows_kept
 FROM joined"""
 
@@ -64,11 +64,11 @@ LABEL_COVERAGE_REPORT_SQL = """WITH f AS (SELECT encounter_id, count(*) AS n FRO
 b AS (SELECT f.encounter_id AS fid, f.n, t.encounter_id AS tid, t.readmitted
       FROM f FULL JOIN encounter_targets t ON f.encounter_id = t.encounter_id)
 SELECT count(fid) AS feature_ids, count(tid) AS label_ids,
-       count_if(fid IS NOT NULL AND tid IS NOT NULL) AS matched,
-       count_if(fid IS NOT NULL AND tid IS NULL) AS features_without_label,
-       count_if(fid IS NULL AND tid IS NOT NULL) AS labels_without_features,
-       count_if(n > 1) AS repeated_feature_ids,
-       count_if(tid IS NOT NULL AND (readmitted IS NULL OR readmitted NOT IN ('<30', '>30', 'NO')))
+       count(*) FILTER (WHERE fid IS NOT NULL AND tid IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE fid IS NOT NULL AND tid IS NULL) AS features_without_label,
+       count(*) FILTER (WHERE fid IS NULL AND tid IS NOT NULL) AS labels_without_features,
+       count(*) FILTER (WHERE n > 1) AS repeated_feature_ids,
+       count(*) FILTER (WHERE tid IS NOT NULL AND (readmitted IS NULL OR readmitted NOT IN ('<30', '>30', 'NO')))
          AS unusable_labels
 FROM b"""
 
@@ -97,7 +97,7 @@ m AS (SELECT CAST(date_trunc('month', extracted_at) AS DATE) AS month, count(*)
              count(DISTINCT encounter_id) AS encounters
       FROM encounter_features GROUP BY 1),
 dm AS (SELECT CAST(date_trunc('month', d.extracted_at) AS DATE) AS month, count(*) AS drows,
-              count_if(d.extracted_at > f.fe) AS corrections
+              count(*) FILTER (WHERE d.extracted_at > f.fe) AS corrections
        FROM d JOIN first f ON d.encounter_id = f.encounter_id GROUP BY 1)
 SELECT m.month, m.rows, m.encounters, m.rows - dm.drows AS resent, dm.corrections
 FROM m JOIN dm ON m.month = dm.month"""
@@ -131,8 +131,8 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_ROW_REPORT_SQL = """WITH e AS (SELECT extracted_at, lag(extracted_at) OVER (ORDER BY extracted_at) AS prev
            FROM (SELECT DISTINCT extracted_at FROM encounter_features) AS x)
 SELECT f.extracted_at, count(*) AS rows,
-       count_if(e.prev IS NOT NULL AND f.last_updated_ts <= e.prev) AS late,
-       count_if(f.last_updated_ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE e.prev IS NOT NULL AND f.last_updated_ts <= e.prev) AS late,
+       count(*) FILTER (WHERE f.last_updated_ts IS NULL) AS null_ts,
        CAST(max(CASE WHEN e.prev IS NOT NULL AND f.last_updated_ts <= e.prev
                 THEN floor(epoch_us(e.prev - f.last_updated_ts) / 1000000) END) AS BIGINT)
          AS max_lateness_seconds
@@ -149,7 +149,7 @@ def _profile_sql() -> str:
     for f in rm.FEATURE_SCHEMA.fields:
         c, t = f.name, f.dataType.simpleString()
         if t == "string":
-            qm, lo, hi = f"count_if({c} = '?')", f"min({c})", f"max({c})"
+            qm, lo, hi = f"count(*) FILTER (WHERE {c} = '?')", f"min({c})", f"max({c})"
         elif t == "timestamp_ntz":
             def fmt(x):
                 return (f"strftime({x}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({x}) % 1000000 = 0 "

@@ -121,8 +121,8 @@ coded AS (
   SELECT CASE a1c_result WHEN '>8' THEN 2 WHEN '7-8' THEN 1 WHEN 'Norm' THEN 0 END AS a1c_encoded,
          CASE max_glu_serum WHEN '>300' THEN 3 WHEN '>200' THEN 2 WHEN 'Norm' THEN 0 END AS glu_encoded
   FROM current_encounters)
-SELECT a1c_encoded, count_if(glu_encoded = 0) AS glu_0, count_if(glu_encoded = 2) AS glu_2,
-       count_if(glu_encoded = 3) AS glu_3, count_if(glu_encoded IS NULL) AS glu_null
+SELECT a1c_encoded, count(*) FILTER (WHERE glu_encoded = 0) AS glu_0, count(*) FILTER (WHERE glu_encoded = 2) AS glu_2,
+       count(*) FILTER (WHERE glu_encoded = 3) AS glu_3, count(*) FILTER (WHERE glu_encoded IS NULL) AS glu_null
 FROM coded GROUP BY 1"""
 
 
@@ -173,7 +173,7 @@ def length_of_stay_by_admission_type(spark: SparkSession, data_dir: str) -> Data
 LENGTH_OF_STAY_BY_ADMISSION_TYPE_SQL = f"""WITH {CURRENT_ENCOUNTERS_CTE}
 SELECT admission_type_id, count(*) AS encounters, count(time_in_hospital) AS stays,
        avg(time_in_hospital) AS mean_days, max(time_in_hospital) AS max_days,
-       count_if(time_in_hospital < 1 OR time_in_hospital > 14) AS out_of_range
+       count(*) FILTER (WHERE time_in_hospital < 1 OR time_in_hospital > 14) AS out_of_range
 FROM current_encounters GROUP BY 1"""
 
 
