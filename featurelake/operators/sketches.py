@@ -16,16 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries merge step: keep at most k counters by subtracting the
-    (k+1)-th largest count from all of them and dropping the non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
 def heavy_hitters(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
     """``(item, count_estimate, total)`` for the items that survive a
     Misra-Gries summary of the non-NULL values of ``col`` with ``k`` counters.
@@ -36,11 +26,21 @@ def heavy_hitters(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
     schema = "item string, weight bigint, seen bigint"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained so that it ships to Python workers by value.
+        def prune(counts: pd.Series) -> pd.Series:
+            # Misra-Gries merge step: keep at most k counters by subtracting
+            # the (k+1)-th largest count and dropping the non-positive.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            counts = counts - cut
+            return counts[counts > 0]
+
         summary = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
             seen += len(batch)
-            summary = _prune(summary.add(batch["item"].value_counts(), fill_value=0).astype("int64"), k)
+            summary = prune(summary.add(batch["item"].value_counts(), fill_value=0).astype("int64"))
         out = pd.DataFrame({"item": summary.index.astype(str), "weight": summary.values.astype("int64"),
                             "seen": 0})
         yield pd.concat([out, pd.DataFrame({"item": [None], "weight": [0], "seen": [seen]})],
