@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from featurelake.functions.encoding import encode
 from featurelake.operators import aggregates as agg
+from featurelake.operators import graph
 from featurelake.operators import transforms
 from featurelake.plans import readmission as rm
 from featurelake.plans.common_sql import CURRENT_ENCOUNTERS_CTE, LABELLED_CURRENT_CTE
+from featurelake.session import shared_dir
 from featurelake.sources import tables
 
 MIN_SPECIALTY_ENCOUNTERS = 50
@@ -360,3 +362,19 @@ per AS (
 SELECT CAST(k AS INTEGER) AS patients_per_pseudonym, count(*) AS pseudonyms,
        CAST(sum(encounters) AS BIGINT) AS encounters
 FROM per GROUP BY 1"""
+
+
+def pseudonym_linkage_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered patient numbers and pseudonyms linked transitively through
+    the delivered rows: per patient, its component (the smallest patient
+    number in it) and how many patients and pseudonyms the component holds.
+    Large components show the pseudonym merging unrelated patients."""
+    shared_dir(spark)
+    feed = tables.features(spark, data_dir).where(_registered())
+    edges = feed.select("patient_nbr",
+                        transforms.pseudonym_expr(rm.PSEUDONYM_COLUMNS).alias("patient_id_hashed"))
+    components = graph.bipartite_components(edges, "patient_nbr", "patient_id_hashed")
+    sized = graph.component_sizes(edges, components, "patient_nbr", "patient_id_hashed")
+    return sized.select("patient_nbr", "component",
+                        F.col("component_lefts").alias("component_patients"),
+                        F.coalesce("component_rights", F.lit(0)).cast("bigint").alias("component_pseudonyms"))
