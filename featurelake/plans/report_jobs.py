@@ -9,7 +9,7 @@ DuckDB statement that states its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.functions.encoding import encode
@@ -179,33 +179,12 @@ SELECT admission_type_id, count(*) AS encounters, count(time_in_hospital) AS sta
 FROM current_encounters GROUP BY 1"""
 
 
-def exact_percentiles(df: DataFrame, group: str, value: str,
-                      percents: dict[str, int]) -> DataFrame:
-    """Per group: ``n`` non-NULL values and, for each ``out -> p``, the smallest
-    value v with at least p% of the values <= v (NULL when n is 0).
-
-    Values are first counted per (group, value), a partial aggregate, so the
-    cumulative window runs over distinct values per group, not over rows.
-    Integer arithmetic decides the threshold (no floating-point rounding)."""
-    counts = (df.where(F.col(value).isNotNull()).groupBy(group, value)
-              .agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counts.select(group, value, F.sum("_c").over(w).alias("_cum"),
-                        F.sum("_c").over(Window.partitionBy(group)).alias("_n"))
-    picked = cum.groupBy(group).agg(
-        *[F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(out)
-          for out, p in percents.items()])
-    sizes = df.groupBy(group).agg(F.count(value).alias("n"))
-    return sizes.join(picked, on=[sizes[group].eqNullSafe(picked[group])], how="left").select(
-        sizes[group], "n", *[F.col(out) for out in percents])
-
-
 def lab_procedure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of lab procedures per specialty."""
     cur = tables.current_encounters(tables.features(spark, data_dir))
     cur = cur.select(F.coalesce("medical_specialty", F.lit(rm.UNKNOWN_SPECIALTY)).alias("specialty"),
                      "num_lab_procedures")
-    return exact_percentiles(cur, "specialty", "num_lab_procedures", {"p50": 50, "p90": 90})
+    return agg.exact_percentiles(cur, "specialty", "num_lab_procedures", {"p50": 50, "p90": 90})
 
 
 LAB_PROCEDURE_PERCENTILES_SQL = f"""WITH {CURRENT_ENCOUNTERS_CTE},
