@@ -30,16 +30,30 @@ def state(spark: SparkSession, root: str) -> dict:
 
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame, key: str | Sequence[str],
-           newest_first: Sequence[str], last) -> dict:
-    """Merge ``batch`` into the current rows: per key the row with the
-    greatest ``newest_first`` values wins (NULL lowest), then the smallest
-    whole row. ``last`` (JSON-serialisable) records what was merged."""
+           newest_first: Sequence[str], last, batch_is_newer: bool = True) -> dict:
+    """Merge ``batch`` into the current rows. ``last`` (JSON-serialisable)
+    records what was merged.
+
+    Within the batch, per key the row with the greatest ``newest_first``
+    values wins (NULL lowest), then the smallest whole row. When the batch
+    is newer than everything stored (input arriving in order), a batch key
+    simply replaces the stored row: stored rows are filtered by an anti-join
+    on the batch's keys and only the batch is aggregated, so the stored table
+    is scanned and rewritten but never shuffled. Otherwise stored and batch
+    rows compete under the same ordering."""
     root = root.rstrip("/")
+    keys = [key] if isinstance(key, str) else list(key)
     current = state(spark, root)
-    rows = batch
-    if current["snapshot"] is not None:
-        rows = spark.read.parquet(current["snapshot"]).select(*batch.columns).unionByName(batch)
-    merged = latest_per_key(rows, key, newest_first)
+    if current["snapshot"] is None:
+        merged = latest_per_key(batch, keys, newest_first)
+    elif batch_is_newer:
+        fresh = latest_per_key(batch, keys, newest_first)
+        stored = spark.read.parquet(current["snapshot"]).select(*batch.columns)
+        kept = stored.join(fresh.select(*keys), on=keys, how="left_anti")
+        merged = kept.unionByName(fresh)
+    else:
+        stored = spark.read.parquet(current["snapshot"]).select(*batch.columns)
+        merged = latest_per_key(stored.unionByName(batch), keys, newest_first)
     snapshot = f"{root}/snapshots/{current['commits'] + 1:08d}"
     merged.write.mode("overwrite").parquet(snapshot)
     new_state = {"last": last, "snapshot": snapshot, "commits": current["commits"] + 1}
