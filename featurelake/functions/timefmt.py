@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 WATERMARK_FORMAT = "%Y-%m-%d %H:%M:%S"
 VERSION_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
@@ -32,3 +35,14 @@ def load_stamp(run_ts: datetime | str) -> str:
 
 def watermark_text(run_ts: datetime) -> str:
     return run_ts.strftime(WATERMARK_FORMAT)
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall-clock
+    time, built from its calendar fields so that no session time zone (and no
+    daylight-saving gap) takes part."""
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (day * F.lit(86_400_000_000) + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))

@@ -15,19 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH = "1970-01-01 00:00:00"
+from featurelake.functions.timefmt import ntz_micros
+
 _LONG_MAX = 2**63 - 1
 
 
 def descending_key(df: DataFrame, name: str) -> Column:
     """A bigint that sorts ascending when ``name`` sorts descending, NULL last.
 
-    Timestamps become microseconds from the epoch (time-zone independent for
-    ``timestamp_ntz``); numbers are negated."""
+    Timestamps become microseconds from the epoch (from the calendar
+    fields of ``timestamp_ntz``, so no time zone takes part); numbers are negated."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, T.TimestampNTZType):
-        value = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+        value = ntz_micros(c)
     elif isinstance(dtype, T.TimestampType):
         value = F.unix_micros(c)
     elif isinstance(dtype, T.DateType):

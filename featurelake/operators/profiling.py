@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH = "1970-01-01 00:00:00"
+from featurelake.functions.timefmt import ntz_micros
 
 
 def timestamp_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` plus the fraction of a second when it is not
     zero, without trailing zeros (time-zone independent for timestamp_ntz)."""
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    micros = F.pmod(F.timestamp_diff("MICROSECOND", epoch, ts), F.lit(1_000_000))
+    micros = F.pmod(ntz_micros(ts), F.lit(1_000_000))
     fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
     return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), fraction))

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurelake.functions.timefmt import ntz_micros
 from featurelake.operators import profiling
 from featurelake.operators.joins import attach_label_left
 from featurelake.plans import readmission as rm
@@ -124,7 +125,7 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late"),
         F.count(F.when(ts.isNull(), 1)).alias("null_ts"),
-        F.max(F.when(late, F.timestamp_diff("SECOND", ts, prev))).cast("bigint")
+        F.max(F.when(late, F.floor((ntz_micros(prev) - ntz_micros(ts)) / F.lit(1_000_000)))).cast("bigint")
         .alias("max_lateness_seconds"))
 
 

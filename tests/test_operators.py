@@ -123,3 +123,22 @@ def test_csv_lines_quarantine_and_bind_by_header(spark):
     got = {r["id"]: (r["name"], r["n"]) for r in rows.collect()}
     assert got == {1: ('Smith, "Jo"', 5), 5: ("", -2), 6: (None, 9)}
     assert {(r[0], r[1], r[2]) for r in bad.where(F.col("reason") == "type").collect()} == {("f1.csv", 3, "type")}
+
+
+def test_ntz_micros_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from featurelake.functions.timefmt import ntz_micros
+
+    # Wall-clock times made up for the test; 02:30 on 2025-03-09 does not exist in New York.
+    times = [dt.datetime(2025, 3, 9, 2, 30, 0, 123456), dt.datetime(2025, 3, 9, 3, 30),
+             dt.datetime(2025, 11, 2, 1, 30), dt.datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(ntz_micros(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
