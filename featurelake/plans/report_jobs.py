@@ -357,3 +357,14 @@ def pseudonym_linkage_components(spark: SparkSession, data_dir: str) -> DataFram
     return sized.select("patient_nbr", "component",
                         F.col("component_lefts").alias("component_patients"),
                         F.coalesce("component_rights", F.lit(0)).cast("bigint").alias("component_pseudonyms"))
+
+
+def readmission_rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per discharge disposition code (NULL a group): where
+    patients went after the stay is among the strongest readmission signals."""
+    cur = tables.labelled_current(spark, data_dir)
+    return agg.rate_by(cur, ["discharge_disposition_id"], rm.LABEL_COLUMN)
+
+
+READMISSION_RATE_BY_DISCHARGE_DISPOSITION_SQL = f"""WITH {LABELLED_CURRENT_CTE}
+SELECT discharge_disposition_id, {_RATE_COLUMNS_SQL} FROM labelled GROUP BY 1"""
