@@ -10,6 +10,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from featurelake.plans import readmission as rm
 from featurelake.plans import stages
@@ -180,3 +181,20 @@ def test_declared_read_binds_by_header_name(spark, tmp_path):
     lake.sink_csv_versioned(swapped, root, "v")
     schema = spark.createDataFrame([], "gender string, age string, race string").schema
     assert [tuple(r) for r in lake.scan_csv(spark, root, "v", schema).collect()] == [("female", "[70-80)", None)]
+
+
+def test_end_to_end_lands_all_three_layers(spark, tmp_path):
+    root = str(tmp_path)
+    batch = feed_rows(spark, ["2024-01-05 00:00:00", "2024-01-20 00:00:00", None])
+    feed = batch.drop("readmitted").withColumn("extracted_at", F.lit("2024-01-21 00:00:00").cast("timestamp_ntz"))
+    labels = batch.select("encounter_id", "readmitted")
+    result = stages.end_to_end(spark, feed, labels, root, run_ts="2024-02-01 00:00:00",
+                               assign_gender=False)
+    assert result.version == "1900-01-01_00-00-00" and result.rows == 2
+    assert lake.read_watermark(spark, root) == "2024-02-01 00:00:00"
+    silver = lake.scan_snapshot(spark, root, "silver", "1900-01-01_00-00-00")
+    assert silver.count() == 3 and "patient_id_hashed" in silver.columns
+    schema = lake.manifest_schema(spark, root, "1900-01-01_00-00-00", [rm.LABEL_COLUMN])
+    gold = lake.scan_partitioned(spark, root, "gold", "1900-01-01_00-00-00", schema)
+    assert sorted(r[0] for r in gold.select("encounter_id").collect()) == [1, 2]
+    assert gold.columns[-1] == rm.LABEL_COLUMN
