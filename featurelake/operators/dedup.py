@@ -51,6 +51,37 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], newest_first: Sequen
     return df.groupBy(*keys).agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
+def latest_per_key_pruned(df: DataFrame, key: str | Sequence[str], newest_first: Sequence[str],
+                          keep: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` restricted to the key columns and ``keep`` (in table
+    order), without reading or shuffling the other columns where it can.
+
+    One partial aggregate over the key, ``newest_first`` and ``keep`` columns
+    finds, among each key's rows with the greatest ``newest_first`` values,
+    the smallest and the greatest ``keep`` values. Where the two agree, every
+    row that could win the whole-row tie-break carries those values. Only keys
+    whose latest rows disagree are reduced again over whole rows; adaptive
+    execution drops that branch, and its wide scan, when there are none."""
+    keys = [key] if isinstance(key, str) else list(key)
+    wanted = set(keep)
+    payload = [c for c in df.columns if c in wanted and c not in keys]
+    ranks = [descending_key(df, c) for c in newest_first]
+    lowest = F.min(F.struct(*[r.alias(f"_rank{i}") for i, r in enumerate(ranks)],
+                            *[F.col(c) for c in payload])).alias("_lo")
+    highest = F.max(F.struct(*[(-r).alias(f"_rank{i}") for i, r in enumerate(ranks)],
+                             *[F.col(c) for c in payload])).alias("_hi")
+    reduced = df.groupBy(*keys).agg(lowest, highest)
+    agree = F.lit(True)
+    for c in payload:
+        agree = agree & F.col(f"_lo.{c}").eqNullSafe(F.col(f"_hi.{c}"))
+    out_cols = [c for c in df.columns if c in keys or c in wanted]
+    settled = reduced.where(agree).select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in payload])
+    disputed = reduced.where(~agree).select(*[F.col(k).alias(f"_disputed{i}") for i, k in enumerate(keys)])
+    on_disputed = [df[k].eqNullSafe(disputed[f"_disputed{i}"]) for i, k in enumerate(keys)]
+    rest = latest_per_key(df.join(disputed, on=on_disputed, how="left_semi"), keys, newest_first)
+    return settled.select(*out_cols).unionByName(rest.select(*out_cols))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) kept once. Spark's
     distinct is a partial hash aggregate, so repeats collapse map-side."""

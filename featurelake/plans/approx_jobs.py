@@ -77,7 +77,7 @@ def approx_readmission_rate_by_diagnosis(spark: SparkSession, data_dir: str,
     Bernoulli sample of current encounters. Each encounter is kept by a hash
     of (seed, encounter_id), so the sample is the same on every run and under
     any partitioning."""
-    cur = tables.labelled_current(spark, data_dir).where(F.col("diag_1").isNotNull())
+    cur = tables.labelled_current(spark, data_dir, ["diag_1"]).where(F.col("diag_1").isNotNull())
     sample = sketches.bernoulli_sample(cur, fraction, seed, "encounter_id")
     rates = agg.rate_by(sample, ["diag_1"], rm.LABEL_COLUMN)
     return rates.select("diag_1", F.col("encounters").alias("sampled"), F.col("rate").alias("rate_estimate"))

@@ -36,7 +36,7 @@ _RATE_COLUMNS_SQL = """count(*) AS encounters, CAST(sum(readmission_flag) AS BIG
 
 def readmission_rate_by_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day readmission rate by age midpoint and high-risk flag."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, ["age", "a1c_result"])
     cur = encode(cur, [rm.encoding("age_num")]).withColumn("high_risk", rm.high_risk())
     return agg.rate_by(cur, ["age_num", "high_risk"], rm.LABEL_COLUMN)
 
@@ -49,7 +49,7 @@ FROM labelled GROUP BY 1, 2"""
 def readmission_rate_by_a1c(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate by how the A1C test came out (trimmed, upper-cased
     text, 'NONE' when not measured) and by diabetes medication."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, ["a1c_result", "diabetes_med"])
     cur = cur.withColumn("a1c_group", F.upper(F.trim(F.col("a1c_result"))))
     return agg.rate_by(cur, ["a1c_group", "diabetes_med"], rm.LABEL_COLUMN)
 
@@ -63,7 +63,7 @@ def readmission_rate_by_specialty(spark: SparkSession, data_dir: str,
                                   min_encounters: int = MIN_SPECIALTY_ENCOUNTERS) -> DataFrame:
     """Readmission rate per admitting specialty (NULL filled as 'Missing'),
     for specialties with at least ``min_encounters`` encounters."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, ["medical_specialty"])
     cur = cur.withColumn("specialty", F.coalesce("medical_specialty", F.lit(rm.UNKNOWN_SPECIALTY)))
     return agg.rate_by(cur, ["specialty"], rm.LABEL_COLUMN, min_count=min_encounters)
 
@@ -76,7 +76,7 @@ FROM labelled GROUP BY 1 HAVING count(*) >= 50"""
 def readmission_by_medication_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per encoded drug and dose-change code (-1, 0, 1);
     each encounter counts once per drug."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, rm.ENCODED_DRUGS)
     drug_codes = {d: rm.encoding(f"{d}_enc").expression() for d in rm.ENCODED_DRUGS}
     wide = cur.select(rm.LABEL_COLUMN, *[c.alias(d) for d, c in drug_codes.items()])
     long = agg.unpivot_columns(wide, [rm.LABEL_COLUMN], rm.ENCODED_DRUGS, "drug", "code")
@@ -94,7 +94,7 @@ SELECT drug, code, {_RATE_COLUMNS_SQL} FROM long GROUP BY 1, 2"""
 def medication_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of raw dose-change values of all 23 drug columns (NULL a value
     of its own): the long form of the wide drug block."""
-    cur = tables.current_encounters(tables.features(spark, data_dir)).select(*rm.DRUG_COLUMNS)
+    cur = tables.current_encounters(tables.features(spark, data_dir), rm.DRUG_COLUMNS).select(*rm.DRUG_COLUMNS)
     long = agg.unpivot_columns(cur, [], rm.DRUG_COLUMNS, "drug", "value")
     return long.groupBy("drug", "value").agg(F.count(F.lit(1)).alias("encounters"))
 
@@ -110,7 +110,8 @@ def a1c_glucose_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """A1C codes against glucose serum codes: one row per A1C code (NULL
     included), a count column per glucose code. Conditional counts in one
     aggregate, so no pivot pass is needed to discover the columns."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 ["a1c_result", "max_glu_serum"])
     cur = encode(cur, [rm.encoding("a1c_encoded"), rm.encoding("glu_encoded")])
     glu = F.col("glu_encoded")
     return cur.groupBy("a1c_encoded").agg(
@@ -130,7 +131,7 @@ FROM coded GROUP BY 1"""
 
 def visit_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and readmission rate per total prior visit count (NULL a group)."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, rm.VISIT_COLUMNS)
     cur = transforms.row_sum(cur, rm.VISIT_COLUMNS, "num_visits")
     return agg.rate_by(cur, ["num_visits"], rm.LABEL_COLUMN)
 
@@ -142,7 +143,8 @@ FROM labelled GROUP BY 1"""
 
 def comorbidity_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recorded diagnoses and the share with all three per stored age text."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 ["age", *rm.DIAGNOSIS_COLUMNS])
     n = transforms.count_present_expr(rm.DIAGNOSIS_COLUMNS)
     return cur.groupBy("age").agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -162,7 +164,8 @@ FROM counted GROUP BY 1"""
 
 def length_of_stay_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay statistics per admission type; out-of-range stays still count in the mean."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 ["admission_type_id", "time_in_hospital"])
     days = F.col("time_in_hospital")
     return cur.groupBy("admission_type_id").agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -181,7 +184,8 @@ FROM current_encounters GROUP BY 1"""
 
 def lab_procedure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of lab procedures per specialty."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 ["medical_specialty", "num_lab_procedures"])
     cur = cur.select(F.coalesce("medical_specialty", F.lit(rm.UNKNOWN_SPECIALTY)).alias("specialty"),
                      "num_lab_procedures")
     return agg.exact_percentiles(cur, "specialty", "num_lab_procedures", {"p50": 50, "p90": 90})
@@ -202,7 +206,7 @@ FROM sizes s"""
 def heavy_patients(spark: SparkSession, data_dir: str, k: int = HEAVY_PATIENTS) -> DataFrame:
     """Top patient numbers by current encounters (placeholders and frequent
     flyers stand out); ties broken by the smaller patient number."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir), ["patient_nbr"])
     counts = (cur.where(F.col("patient_nbr").isNotNull()).groupBy("patient_nbr")
               .agg(F.count(F.lit(1)).alias("encounters")))
     top = agg.ranked_top(counts, [F.col("encounters").desc(), F.col("patient_nbr").asc()], k)
@@ -219,7 +223,7 @@ ORDER BY rank LIMIT 100"""
 def top_primary_diagnoses(spark: SparkSession, data_dir: str, k: int = TOP_DIAGNOSES) -> DataFrame:
     """The most frequent primary diagnosis codes (exact text) with their
     readmission rate; ties broken by the smaller code text."""
-    cur = tables.labelled_current(spark, data_dir).where(F.col("diag_1").isNotNull())
+    cur = tables.labelled_current(spark, data_dir, ["diag_1"]).where(F.col("diag_1").isNotNull())
     rates = agg.rate_by(cur, ["diag_1"], rm.LABEL_COLUMN)
     top = agg.ranked_top(rates, [F.col("encounters").desc(), F.col("diag_1").asc()], k)
     return top.select("rank", "diag_1", "encounters", "readmitted", "rate")
@@ -240,7 +244,7 @@ def first_encounter_per_patient(spark: SparkSession, data_dir: str) -> DataFrame
     """Each registered patient's current encounter with the smallest id: the
     usual cohort for readmission studies. One partial ``min(struct)`` per
     patient, so a patient with very many encounters stays cheap."""
-    cur = tables.labelled_current(spark, data_dir).where(_registered())
+    cur = tables.labelled_current(spark, data_dir, ["patient_nbr", "age", "a1c_result"]).where(_registered())
     first = F.min(F.struct("encounter_id", "age", "a1c_result", rm.LABEL_COLUMN)).alias("_first")
     return cur.groupBy("patient_nbr").agg(first).select(
         "patient_nbr", "_first.encounter_id", "_first.age", "_first.a1c_result",
@@ -258,7 +262,7 @@ def patient_prior_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current encounter: the same patient's encounters with a smaller
     id, and how many of those were early readmissions. Encounters without a
     patient number have none."""
-    cur = tables.labelled_current(spark, data_dir).select("encounter_id", "patient_nbr",
+    cur = tables.labelled_current(spark, data_dir, ["patient_nbr"]).select("encounter_id", "patient_nbr",
                                                           rm.LABEL_COLUMN)
     known = cur.where(F.col("patient_nbr").isNotNull())
     prior = agg.prior_counts(known, "patient_nbr", "encounter_id",
@@ -283,7 +287,8 @@ WINDOW w AS (PARTITION BY patient_nbr ORDER BY encounter_id ROWS BETWEEN UNBOUND
 def patient_readmission_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient number (placeholder included): encounters, early
     readmissions, days in hospital and distinct known specialties."""
-    cur = tables.labelled_current(spark, data_dir).where(F.col("patient_nbr").isNotNull())
+    cur = tables.labelled_current(
+        spark, data_dir, ["patient_nbr", "time_in_hospital", "medical_specialty"]).where(F.col("patient_nbr").isNotNull())
     spec = F.col("medical_specialty")
     return cur.groupBy("patient_nbr").agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -302,7 +307,8 @@ FROM labelled WHERE patient_nbr IS NOT NULL GROUP BY 1"""
 def k_anonymity_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Quasi-identifier groups (race, gender, age; NULL a value) whose number
     of distinct registered patients is below ``k``, with their encounters."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 ["race", "gender", "age", "patient_nbr"])
     patient = F.when(_registered(), F.col("patient_nbr"))
     groups = cur.groupBy("race", "gender", "age").agg(
         F.countDistinct(patient).alias("patients"), F.count(F.lit(1)).alias("encounters"))
@@ -320,7 +326,8 @@ HAVING count(DISTINCT CASE WHEN patient_nbr <> 999999999 THEN patient_nbr END) <
 def pseudonym_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many registered patients share each pseudonym, summarised by that
     number: pseudonyms and encounters per patients-per-pseudonym."""
-    cur = tables.current_encounters(tables.features(spark, data_dir))
+    cur = tables.current_encounters(tables.features(spark, data_dir),
+                                 [*rm.PSEUDONYM_COLUMNS, "patient_nbr"])
     cur = cur.withColumn("patient_id_hashed", transforms.pseudonym_expr(rm.PSEUDONYM_COLUMNS))
     per_pseudonym = cur.groupBy("patient_id_hashed").agg(
         F.countDistinct(F.when(_registered(), F.col("patient_nbr"))).alias("k"),
@@ -362,9 +369,23 @@ def pseudonym_linkage_components(spark: SparkSession, data_dir: str) -> DataFram
 def readmission_rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate per discharge disposition code (NULL a group): where
     patients went after the stay is among the strongest readmission signals."""
-    cur = tables.labelled_current(spark, data_dir)
+    cur = tables.labelled_current(spark, data_dir, ["discharge_disposition_id"])
     return agg.rate_by(cur, ["discharge_disposition_id"], rm.LABEL_COLUMN)
 
 
 READMISSION_RATE_BY_DISCHARGE_DISPOSITION_SQL = f"""WITH {LABELLED_CURRENT_CTE}
 SELECT discharge_disposition_id, {_RATE_COLUMNS_SQL} FROM labelled GROUP BY 1"""
+
+
+def readmission_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate of current encounters per calendar month of their
+    change time (``last_updated_ts``; encounters without one form the NULL
+    month). A model trained on earlier months sees this label drift."""
+    cur = tables.labelled_current(spark, data_dir, ["last_updated_ts"])
+    month = F.trunc(F.to_date("last_updated_ts"), "month").alias("month")
+    return agg.rate_by(cur, [month], rm.LABEL_COLUMN)
+
+
+READMISSION_TREND_BY_MONTH_SQL = f"""WITH {LABELLED_CURRENT_CTE}
+SELECT CAST(date_trunc('month', last_updated_ts) AS DATE) AS month, {_RATE_COLUMNS_SQL}
+FROM labelled GROUP BY 1"""

@@ -6,9 +6,11 @@ reach the scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.operators.dedup import latest_per_key
+from featurelake.operators.dedup import latest_per_key, latest_per_key_pruned
 from featurelake.operators.joins import attach_label_left, attach_labels
 from featurelake.plans import readmission as rm
 
@@ -37,10 +39,15 @@ def metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_metadata_docs")
 
 
-def current_encounters(feed: DataFrame) -> DataFrame:
+def current_encounters(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One current row per encounter: the latest extract wins, then the latest
-    change time (NULL lowest), then the smallest whole row."""
-    return latest_per_key(feed, "encounter_id", ["extracted_at", "last_updated_ts"])
+    change time (NULL lowest), then the smallest whole row. With ``columns``,
+    only those columns (and the key) come back, and only they are read unless
+    an encounter's latest rows disagree on them."""
+    newest_first = ["extracted_at", "last_updated_ts"]
+    if columns is None:
+        return latest_per_key(feed, "encounter_id", newest_first)
+    return latest_per_key_pruned(feed, "encounter_id", newest_first, columns)
 
 
 def with_label(encounters: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,9 +57,11 @@ def with_label(encounters: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn(rm.LABEL_COLUMN, rm.readmission_flag())
 
 
-def labelled_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current encounters with their label text and readmission flag."""
-    return with_label(current_encounters(features(spark, data_dir)), targets(spark, data_dir))
+def labelled_current(spark: SparkSession, data_dir: str,
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """Current encounters (all columns, or the key and ``columns``) with
+    their label text and readmission flag."""
+    return with_label(current_encounters(features(spark, data_dir), columns), targets(spark, data_dir))
 
 
 def joined_batch(spark: SparkSession, data_dir: str) -> DataFrame:
