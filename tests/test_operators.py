@@ -33,6 +33,34 @@ def test_latest_per_key_matches_brute_force(spark):
     assert got == expected
 
 
+def test_latest_per_key_pruned_matches_whole_row_reduction(spark):
+    # Few change values and a wide payload make many keys whose latest rows
+    # tie on time yet differ in the kept column or only in the dropped ones.
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        key = None if i % 50 == 0 else (0 if i % 3 == 0 else rng.randint(1, 40))
+        rows.append((key, rng.choice([1, 2]), rng.choice([None, 5]), rng.choice([None, "a", "b"]),
+                     rng.choice([None, "x", "y", "z"])))
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "k bigint, ext int, chg int, kept string, dropped string")
+
+    def order(r):
+        return (-r[1], -(r[2] if r[2] is not None else -10**9),
+                r[3] is not None, r[3] or "", r[4] is not None, r[4] or "")
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or order(r) < order(best[r[0]]):
+            best[r[0]] = r
+    for keep in (["kept"], ["kept", "chg"], []):
+        got = dedup.latest_per_key_pruned(df, "k", ["ext", "chg"], keep)
+        assert got.columns == [c for c in df.columns if c == "k" or c in keep]
+        index = [df.columns.index(c) for c in got.columns]
+        expected = Counter(tuple(r[i] for i in index) for r in best.values())
+        assert Counter(tuple(r) for r in got.collect()) == expected
+
+
 def test_prior_counts_with_hot_group_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, 7 if i % 2 == 0 else rng.randint(1, 20), rng.randint(0, 1)) for i in range(1, 3001)]

@@ -5,6 +5,7 @@ partial aggregates."""
 from __future__ import annotations
 
 import os
+import re
 
 from featurelake.operators import transforms
 from featurelake.plans import readmission as rm
@@ -40,5 +41,12 @@ def test_current_encounters_pre_aggregate_before_the_shuffle(spark, sf_small):
     assert "partial_min" in plan
 
 
+def test_reports_reduce_current_encounters_over_their_own_columns(spark, sf_small):
+    from featurelake.plans import report_jobs
+    plan = plan_text(report_jobs.readmission_rate_by_age_risk(spark, sf_small))
+    pruned = r"FileScan parquet \[encounter_id#\d+L,age#\d+,a1c_result#\d+,last_updated_ts#\d+,extracted_at#\d+\]"
+    assert re.search(pruned, plan)
+
+
 def test_sf_folders_exist():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
