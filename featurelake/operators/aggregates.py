@@ -50,8 +50,37 @@ def slice_width(df: DataFrame, order: str, rows_per_slice: int = 1 << 12) -> int
     return max(1, span * rows_per_slice // int(stats["n"]))
 
 
+def _exclusive_running_sums(totals: DataFrame, group: str, step: str, sums: dict[str, str],
+                            steps_per_block: int) -> DataFrame:
+    """For each (group, step) row of ``totals``: for each ``out -> col``, the
+    sum of ``col`` over the group's rows with a smaller ``step``.
+
+    A window over a whole group would put all its steps in one task, so
+    steps are cut into blocks of ``steps_per_block``: a window inside each
+    block, plus block totals summed over the group's earlier blocks (one row
+    per block)."""
+    block = F.floor(F.col(step) / F.lit(steps_per_block)).cast("bigint")
+    blocked = totals.withColumn("_block", block)
+    earlier_in_block = (Window.partitionBy(group, "_block").orderBy(step)
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    within = blocked.select(group, step, "_block", *[
+        F.coalesce(F.sum(col).over(earlier_in_block), F.lit(0)).alias(f"_{out}_in_block")
+        for out, col in sums.items()])
+    block_totals = blocked.groupBy(group, "_block").agg(
+        *[F.sum(col).alias(f"_{out}_block_total") for out, col in sums.items()])
+    earlier_blocks = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = block_totals.select(group, "_block", *[
+        F.coalesce(F.sum(f"_{out}_block_total").over(earlier_blocks), F.lit(0)).alias(f"_{out}_blocks_before")
+        for out in sums])
+    joined = within.join(before_block, on=[within[group].eqNullSafe(before_block[group]),
+                                           within["_block"] == before_block["_block"]], how="inner")
+    return joined.select(within[group], within[step], *[
+        (F.col(f"_{out}_in_block") + F.col(f"_{out}_blocks_before")).cast("bigint").alias(out)
+        for out in sums])
+
+
 def prior_counts(df: DataFrame, group: str, order: str, flags: dict[str, str],
-                 bucket_width: int | None = None) -> DataFrame:
+                 bucket_width: int | None = None, slices_per_block: int = 1 << 12) -> DataFrame:
     """For each row: how many rows of its ``group`` have a smaller ``order``
     value (``prior_rows``), and for each ``flags`` entry ``out -> flag`` the
     sum of ``flag`` over those rows.
@@ -60,8 +89,9 @@ def prior_counts(df: DataFrame, group: str, order: str, flags: dict[str, str],
     would sort a hot group in one task, so the rows are cut into
     (group, order div bucket_width) slices of at most ``bucket_width`` rows:
     a window inside each slice, plus per-slice totals summed over the
-    earlier slices of the group (one small row per slice). Without a
-    ``bucket_width`` one is derived so that slices hold ~4096 rows."""
+    earlier slices of the group, themselves in blocks of
+    ``slices_per_block`` slices so no task holds all slices of a hot group.
+    Without a ``bucket_width`` one is derived so that slices hold ~4096 rows."""
     if bucket_width is None:
         bucket_width = slice_width(df, order)
     bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
@@ -76,12 +106,10 @@ def prior_counts(df: DataFrame, group: str, order: str, flags: dict[str, str],
     totals = sliced.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_slice_rows"),
         *[F.sum(F.col(flag).cast("bigint")).alias(f"_{out}_slice_total") for out, flag in flags.items()])
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        group, "_slice",
-        F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        *[F.coalesce(F.sum(f"_{out}_slice_total").over(earlier), F.lit(0)).alias(f"_{out}_before")
-          for out in flags])
+    before = _exclusive_running_sums(
+        totals, group, "_slice",
+        {"_rows_before": "_slice_rows", **{f"_{out}_before": f"_{out}_slice_total" for out in flags}},
+        slices_per_block)
     joined = within.join(before, on=[within[group].eqNullSafe(before[group]),
                                      within["_slice"] == before["_slice"]], how="inner")
     result = joined.select(

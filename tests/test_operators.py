@@ -67,6 +67,10 @@ def test_prior_counts_with_hot_group_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "id bigint, grp bigint, flag int")
     got = {r["id"]: (r["prior_rows"], r["prior_flags"])
            for r in aggregates.prior_counts(df, "grp", "id", {"prior_flags": "flag"}, bucket_width=64).collect()}
+    # Blocks of three slices: the hot group's running totals span many blocks.
+    blocked = {r["id"]: (r["prior_rows"], r["prior_flags"])
+               for r in aggregates.prior_counts(df, "grp", "id", {"prior_flags": "flag"}, bucket_width=16,
+                                                slices_per_block=3).collect()}
     seen = defaultdict(lambda: [0, 0])
     expected = {}
     for i, grp, flag in sorted(rows):
@@ -74,6 +78,7 @@ def test_prior_counts_with_hot_group_matches_brute_force(spark):
         seen[grp][0] += 1
         seen[grp][1] += flag
     assert got == expected
+    assert blocked == expected
 
 
 def test_exact_percentiles(spark):
