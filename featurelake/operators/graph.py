@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph with DataFrame joins.
-
-Left nodes carry numeric ids; right nodes link them. Every left node starts
-labelled with its own id; each round gives every right node the smallest
-label among its left neighbours and every left node the smallest label among
-its right neighbours (both partial ``min`` aggregates, so a right node with
-very many neighbours is pre-reduced map-side), until no label changes. Each
-round's labels are checkpointed to the shared checkpoint folder, which cuts
-the lineage so a lost executor recomputes one round, not all of them.
+"""Connected components with DataFrame joins.
+
+Every round hangs the neighbours of each node on the smallest one among them:
+first the greater neighbours, then the smaller ones with the node itself. A
+chain's length shrinks by a factor each time, so a chain of a million nodes
+takes some twenty rounds, not a million. Smallest neighbours are partial
+``min`` aggregates and the joins are plain, so Spark can split a node that a
+large share of all edges meet in. Each round is checkpointed to the shared
+folder; a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,37 +14,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node in ``edges``: the smallest node it
+    is linked to. Both columns hold non-NULL ids of one type; repeated edges,
+    edges of a node with itself and an empty table are fine."""
+    nodes = edges.select(F.explode(F.array(left, right)).alias("node")).distinct()
+    links = (edges.where(F.col(left) != F.col(right))
+             .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")).distinct().checkpoint())
+    before = None
+    while before != (now := _digest(links)):
+        before = now
+        links = _hang_smaller(_hang_greater(links)).checkpoint()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Tells two sets of links apart."""
+    half = F.xxhash64("node", "other")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(half), F.sum(half % 1_000_003)).first())
+
+
+def _hang_greater(links: DataFrame) -> DataFrame:
+    """Each node's greater neighbours linked to the smallest of its neighbours and itself."""
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return (both.where(F.col("other") > F.col("node")).join(least, "node")
+            .select(F.col("other").alias("node"), F.least("least", "node").alias("other")).distinct())
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours linked to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    moved = links.join(least, "node").where(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return moved.unionByName(least.withColumnRenamed("least", "other")).distinct()
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``left``, ``component`` and the component's numbers of nodes on either
+    side (``component_lefts``, ``component_rights``), for every left node of
+    (left, right) pairs without NULLs. The component is the smallest left node
+    that is reached through shared right nodes.
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(left, component)`` for every left node: the smallest left id
-    reachable through shared right nodes. ``edges`` holds (left, right) pairs
-    with non-NULL ids; repeats are collapsed first."""
+    Each right node stands for its smallest left neighbour, so the graph to
+    solve has left nodes only.
+    """
     pairs = edges.select(left, right).distinct().checkpoint()
-    labels = pairs.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_min = (pairs.join(labels, on=left).groupBy(right)
-                     .agg(F.min("component").alias("_via")))
-        proposed = (pairs.join(right_min, on=right).groupBy(left)
-                    .agg(F.min("_via").alias("_best")))
-        updated = (labels.join(proposed, on=left, how="left")
-                   .select(left, F.least("component", F.coalesce("_best", "component")).alias("component"),
-                           (F.col("_best") < F.col("component")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def component_sizes(edges: DataFrame, components: DataFrame, left: str, right: str) -> DataFrame:
-    """Per left node: its component and how many left and right nodes the
-    component holds."""
-    pairs = edges.select(left, right).distinct()
-    rights = (pairs.join(components, on=left).select("component", right).distinct()
-              .groupBy("component").agg(F.count(F.lit(1)).alias("component_rights")))
-    lefts = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_lefts"))
-    return components.join(lefts, on="component").join(rights, on="component", how="left")
+    hubs = pairs.groupBy(right).agg(F.min(left).alias("hub"))
+    nodes = connected_components(pairs.join(hubs, right).select(left, "hub"), left, "hub").checkpoint()
+    lefts = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_lefts"))
+    rights = (hubs.join(nodes, F.col("hub") == F.col("node")).groupBy("component")
+              .agg(F.count(F.lit(1)).alias("component_rights")))
+    return nodes.withColumnRenamed("node", left).join(lefts.join(rights, "component"), "component").select(
+        left, "component", "component_lefts", "component_rights")

@@ -359,11 +359,8 @@ def pseudonym_linkage_components(spark: SparkSession, data_dir: str) -> DataFram
     feed = tables.features(spark, data_dir).where(_registered())
     edges = feed.select("patient_nbr",
                         transforms.pseudonym_expr(rm.PSEUDONYM_COLUMNS).alias("patient_id_hashed"))
-    components = graph.bipartite_components(edges, "patient_nbr", "patient_id_hashed")
-    sized = graph.component_sizes(edges, components, "patient_nbr", "patient_id_hashed")
-    return sized.select("patient_nbr", "component",
-                        F.col("component_lefts").alias("component_patients"),
-                        F.coalesce("component_rights", F.lit(0)).cast("bigint").alias("component_pseudonyms"))
+    return (graph.bipartite_components(edges, "patient_nbr", "patient_id_hashed")
+            .withColumnsRenamed({"component_lefts": "component_patients", "component_rights": "component_pseudonyms"}))
 
 
 def readmission_rate_by_discharge_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
