@@ -1,64 +1,19 @@
-"""Bounded-memory summaries and reproducible sampling.
-
-``heavy_hitters`` is a Misra-Gries frequent-items summary. Each task folds
-its Arrow batches into a summary of at most ``k`` counters (pandas per batch,
-no per-row Python); summaries are mergeable, so the per-task summaries are
-summed by item in an ordinary partial aggregate and pruned once more. Every
-estimate undercounts by at most n / (k + 1) for n summarised values.
-"""
+"""Bounded-memory summaries and reproducible sampling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
-    """``(item, count_estimate, total)`` for the items that survive a
-    Misra-Gries summary of the non-NULL values of ``col`` with ``k`` counters.
-    ``total`` is the number of non-NULL values. Any item with a true count
-    above total / (k + 1) is present, and
-    ``true - total / (k + 1) <= count_estimate <= true``."""
-    values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
-    schema = "item string, weight bigint, seen bigint"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so that it ships to Python workers by value.
-        def prune(counts: pd.Series) -> pd.Series:
-            # Misra-Gries merge step: keep at most k counters by subtracting
-            # the (k+1)-th largest count and dropping the non-positive.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - cut
-            return counts[counts > 0]
-
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            summary = prune(summary.add(batch["item"].value_counts(), fill_value=0).astype("int64"))
-        out = pd.DataFrame({"item": summary.index.astype(str), "weight": summary.values.astype("int64"),
-                            "seen": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "weight": [0], "seen": [seen]})],
-                        ignore_index=True)
-
-    partial = values.mapInPandas(summarise, schema)
-    merged = partial.groupBy("item").agg(F.sum("weight").alias("weight"),
-                                         F.sum("seen").alias("seen")).persist()
-    total = merged.agg(F.sum("seen")).first()[0] or 0
-    # The merged summary can hold more than k counters: subtract the (k+1)-th
-    # largest weight (a bounded top-k) and keep the positive ones.
-    top = [r["weight"] for r in merged.where(F.col("item").isNotNull())
-           .orderBy(F.col("weight").desc()).limit(k + 1).collect()]
-    cut = top[-1] if len(top) > k else 0
-    return (merged.where(F.col("item").isNotNull())
-            .select("item", (F.col("weight") - F.lit(cut)).alias("count_estimate"))
-            .where(F.col("count_estimate") > 0)
-            .withColumn("total", F.lit(total).cast("bigint")))
+def heavy_hitters(df: DataFrame, col: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """``(item, count_estimate)`` for every value that at least ``share`` of
+    the non-NULL rows hold, from one mergeable summary of ``tracked`` counters."""
+    most = int(2 / share)
+    found = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k({col}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share)
+            .select("item", F.col("count").alias("count_estimate")))
 
 
 def uniform(seed: int, key: Column | str) -> Column:

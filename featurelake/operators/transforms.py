@@ -77,10 +77,6 @@ def rule_flag_expr(conditions: Sequence[tuple[Column | str, Sequence[str]]]) ->
     return F.coalesce(test.cast("int"), F.lit(0))
 
 
-def rule_flag(df: DataFrame, conditions, out: str) -> DataFrame:
-    return df.withColumn(out, rule_flag_expr(conditions))
-
-
 def ntz(text: str) -> Column:
     """A ``timestamp_ntz`` literal; comparisons against it do not depend on the
     session time zone and reach the Parquet scan as pushed filters."""
@@ -113,7 +109,7 @@ def count_present(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop the named columns where present; absent names are ignored."""
-    return df.drop(*[c for c in cols if c in df.columns])
+    return df.drop(*cols)
 
 
 def stamp_load_ts(df: DataFrame, text: str, out: str) -> DataFrame:

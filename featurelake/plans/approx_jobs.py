@@ -3,7 +3,7 @@
 These answer the same questions as exact reports at a fraction of the
 shuffle and memory when the feed is very large: HyperLogLog++ for distinct
 patients, Greenwald-Khanna quantile summaries for percentiles, a
-Misra-Gries summary for heavy-hitter diagnosis codes, and a reproducible
+frequent-items summary for heavy-hitter diagnosis codes, and a reproducible
 Bernoulli sample for rates. They have no single exact answer, so they have
 no DuckDB statement; tests check their error bounds against exact results.
 """
@@ -22,8 +22,6 @@ from featurelake.sources import tables
 DISTINCT_RSD = 0.01
 # Quantile-summary accuracy: rank error at most 1 / PERCENTILE_ACCURACY of the group.
 PERCENTILE_ACCURACY = 1000
-# Misra-Gries counters: estimates undercount by at most 1 / (k + 1) of the values.
-HEAVY_HITTER_COUNTERS = 2000
 HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.1
 DEFAULT_SEED = 42
@@ -56,18 +54,12 @@ def approx_lab_percentiles(spark: SparkSession, data_dir: str,
 
 
 def approx_top_primary_diagnoses(spark: SparkSession, data_dir: str,
-                                 counters: int = HEAVY_HITTER_COUNTERS,
                                  share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Primary diagnosis codes holding at least ``share`` of the non-NULL
-    rows, found with a Misra-Gries summary of ``counters`` counters.
-
-    Estimates undercount by at most n / (counters + 1), so every code with
-    the share is reported (its estimate is at least share - 1/(counters+1)),
-    and no code below that reduced threshold is."""
-    hitters = sketches.heavy_hitters(tables.features(spark, data_dir), "diag_1", counters)
-    threshold = F.col("total") * F.lit(share - 1.0 / (counters + 1))
-    return hitters.where(F.col("count_estimate") >= threshold).select(
-        F.col("item").alias("diag_1"), F.col("count_estimate").cast("bigint").alias("count_estimate"))
+    """Primary diagnosis codes of at least about ``share`` of the non-NULL
+    rows, from one pass with bounded memory. The cut lies a tenth lower, so an
+    estimate that is a little low loses no code."""
+    hitters = sketches.heavy_hitters(tables.features(spark, data_dir), "diag_1", share * 0.9)
+    return hitters.select(F.col("item").alias("diag_1"), "count_estimate")
 
 
 def approx_readmission_rate_by_diagnosis(spark: SparkSession, data_dir: str,

@@ -63,6 +63,19 @@ ENCODE_A1C_SQL = """SELECT *, CASE a1c_result WHEN '>8' THEN 2 WHEN '7-8' THEN 1
 FROM encounter_features"""
 
 
+def encode_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drug columns with a dose-change code for 14 of them: 'Up' 1, 'Down'
+    -1, exact text; 0 otherwise."""
+    kept = ["encounter_id", "patient_nbr", *rm.DRUG_COLUMNS, "change", "diabetes_med", "last_updated_ts", "extracted_at"]
+    return encode(tables.features(spark, data_dir).select(*kept), [rm.encoding(f"{d}_enc") for d in rm.ENCODED_DRUGS])
+
+
+ENCODE_MEDICATIONS_SQL = f"""SELECT encounter_id, patient_nbr, {", ".join(rm.DRUG_COLUMNS)},
+  change, diabetes_med, last_updated_ts, extracted_at,
+  {", ".join(f"CASE {d} WHEN 'Up' THEN 1 WHEN 'Down' THEN -1 ELSE 0 END AS {d}_enc" for d in rm.ENCODED_DRUGS)}
+FROM encounter_features"""
+
+
 def encode_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
     """``glu_encoded``: '>300' 3, '>200' 2, 'Norm' 0, exact text; NULL otherwise."""
     return encode(tables.features(spark, data_dir), [rm.encoding("glu_encoded")])

@@ -16,6 +16,7 @@ from featurelake.plans import readmission as rm
 from featurelake.plans.common_sql import JOINED_BATCH_CTE
 from featurelake.plans.feature_jobs import STANDARD_RUN_TS, STANDARD_WATERMARK
 from featurelake.operators.transforms import ntz
+from featurelake.session import run_dir
 from featurelake.sources import tables
 
 log = logging.getLogger(__name__)
@@ -205,10 +206,18 @@ def write_checked(checked: DataFrame, clean_path: str, quarantine_path: str) ->
         checked.unpersist()
 
 
-def validate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered encounter with the list of domain rules it fails."""
+def validate_encounters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each delivered encounter with the list of domain rules it fails, read
+    back from the two tables that the check writes: valid rows under
+    ``clean``, the others with their rules under ``quarantine``."""
+    root = root or run_dir(spark, "validated-encounters")
     checked = check_encounters(tables.features(spark, data_dir), tables.targets(spark, data_dir))
-    return checked.select("encounter_id", "extracted_at", "failed")
+    write_checked(checked, f"{root}/clean", f"{root}/quarantine")
+    columns = ["encounter_id", "extracted_at", "failed"]
+    clean = spark.read.schema(checked.drop("failed").schema).parquet(f"{root}/clean").withColumn(
+        "failed", F.array().cast("array<string>"))
+    return clean.select(columns).unionByName(
+        spark.read.schema(checked.schema).parquet(f"{root}/quarantine").select(columns))
 
 
 VALIDATE_ENCOUNTERS_SQL = """SELECT f.encounter_id, f.extracted_at, list_filter([

@@ -11,9 +11,12 @@ Readers always see the snapshot of the last completed commit.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelake.operators.dedup import latest_per_key
 from featurelake.sources import lake
@@ -67,3 +70,52 @@ def read(spark: SparkSession, root: str, schema) -> DataFrame:
     if current["snapshot"] is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(current["snapshot"]).select(*schema.fieldNames())
+
+
+# --- one commit per extract ----------------------------------------------------------------------
+
+EXTRACT = "_extract"
+
+
+def merge_by_extract(spark: SparkSession, root: str, feed: DataFrame, key: str, extract: str, change: str) -> list[str]:
+    """Merge a feed's extracts that the table at ``root`` doesn't hold yet.
+
+    Each extract is reduced to one row per key and all are written in one job,
+    in a folder of their own by extract. Each extract is then committed, in
+    order, by replacing the small state document, so a table with 365 daily
+    commits holds its rows once, not 365 times. What a stopped run wrote but
+    did not commit is never read: a part counts through its last commit only.
+    Returns the extracts committed now."""
+    current = state(spark, root)
+    parts = current.get("parts", [])
+    named = feed.where(F.col(extract).isNotNull()).withColumn(EXTRACT, F.date_format(extract, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    if current["last"] is not None:
+        named = named.where(F.col(EXTRACT) > current["last"])
+    # One name per extract comes to the driver.
+    names = [row[0] for row in named.select(EXTRACT).distinct().orderBy(EXTRACT).collect()]
+    if not names:
+        return []
+    folder = f"{root.rstrip('/')}/parts/{uuid.uuid4().hex}"
+    (latest_per_key(named, [key, EXTRACT], [change]).withColumn("_folder", F.translate(EXTRACT, ": ", "-_"))
+     .repartition("_folder", F.pmod(F.xxhash64(key), F.lit(_tasks_per_extract(spark, len(names)))))
+     .write.partitionBy("_folder").parquet(folder))
+    for i, name in enumerate(names, 1):
+        part = {"folder": folder, "through": name}
+        lake.write_text(spark, f"{root.rstrip('/')}/{STATE_FILE}", json.dumps(
+            {"last": name, "snapshot": None, "commits": current["commits"] + i, "parts": [*parts, part]}))
+    return names
+
+
+def _tasks_per_extract(spark: SparkSession, extracts: int) -> int:
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // extracts)
+
+
+def read_merged(spark: SparkSession, root: str, key: str, extract: str, schema) -> DataFrame:
+    """The current rows after the last committed extract: for each key the row
+    of its latest extract (empty before any commit)."""
+    parts = state(spark, root).get("parts", [])
+    if not parts:
+        return spark.createDataFrame([], schema)
+    committed = [spark.read.parquet(part["folder"]).where(F.col(EXTRACT) <= part["through"]) for part in parts]
+    rows = reduce(DataFrame.unionByName, committed).select(*schema.fieldNames())
+    return latest_per_key(rows, key, [extract])

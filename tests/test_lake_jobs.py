@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from featurelake.plans import lake_jobs
+from featurelake.plans import lake_jobs, quality_jobs
 
 
 def test_gold_code_drift_is_consistent_with_partition_counts(spark, sf_small):
@@ -24,3 +24,32 @@ def test_gold_code_drift_is_consistent_with_partition_counts(spark, sf_small):
     assert all(abs(s - 1.0) < 1e-9 for s in shares.values())
     flags = {(r["version"], r["code"]): r["rows"] for r in drift if r["column_name"] == "readmission_flag"}
     assert flags == {(r["version"], r["readmission_flag"]): r["rows"] for r in counts}
+
+
+def test_gold_rows_of_one_run_and_of_two_are_the_same(spark, sf_small):
+    once = lake_jobs.silver_to_gold(spark, sf_small).drop("etl_load_ts")
+    twice = lake_jobs.incremental_gold_versions(spark, sf_small)
+    assert {r["version"] for r in twice.select("version").distinct().collect()} == {"1900-01-01_00-00-00", "2025-07-01_00-00-00"}
+    twice = twice.drop("version", "etl_load_ts")
+    assert once.columns == twice.columns and once.count() > 0
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_all_stages_keep_rows_and_unnamed_columns(spark, sf_small):
+    direct, landed = lake_jobs.silver_to_gold(spark, sf_small), lake_jobs.end_to_end_load(spark, sf_small)
+    assert direct.dtypes == landed.dtypes and ("extracted_at", "timestamp_ntz") in landed.dtypes
+    changed = ["gender_num", "patient_id_hashed"]  # follow from the gender that ingest assigns
+    assert direct.drop(*changed).exceptAll(landed.drop(*changed)).isEmpty()
+    assert landed.where("gender_num is null or (number_outpatient > 0 and gender_num <> 0)").isEmpty()
+
+
+def test_published_codebooks(spark, sf_small):
+    rows = lake_jobs.publish_feature_mappings(spark, sf_small).collect()
+    assert len(rows) == 25
+    assert ("1900-01-01_00-00-00", "age_map", "[90-100)", 95, "2026-01-01_00-00-00") in [tuple(r) for r in rows]
+
+
+def test_validation_writes_both_tables(spark, sf_small, tmp_path):
+    all_rows = quality_jobs.validate_encounters(spark, sf_small, str(tmp_path)).count()
+    clean, bad = (spark.read.parquet(str(tmp_path / name)).count() for name in ("clean", "quarantine"))
+    assert clean > 0 and bad > 0 and clean + bad == all_rows == spark.read.parquet(f"{sf_small}/encounter_features.parquet").count()

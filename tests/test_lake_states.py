@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featurelake.plans import readmission as rm
 from featurelake.plans import stages
-from featurelake.sources import lake
+from featurelake.sources import current_table, lake
 
 
 def feed_rows(spark, times):
@@ -198,3 +198,61 @@ def test_end_to_end_lands_all_three_layers(spark, tmp_path):
     gold = lake.scan_partitioned(spark, root, "gold", "1900-01-01_00-00-00", schema)
     assert sorted(r[0] for r in gold.select("encounter_id").collect()) == [1, 2]
     assert gold.columns[-1] == rm.LABEL_COLUMN
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Two made-up files of one version; the second orders its columns differently and has one more.
+    folder = tmp_path / "bronze" / "v"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("age,gender\n[70-80),female\n")
+    (folder / "b.csv").write_text("gender,ward,age,extracted_at\nmale,007,[10-20),2025-01-02 03:04:05.000006\n")
+    schema = spark.createDataFrame([], "gender string, age string").schema
+    got = lake.scan_csv(spark, str(tmp_path), "v", schema, known=rm.FEATURE_SCHEMA)
+    assert {r["gender"]: (r["age"], r["ward"], str(r["extracted_at"])) for r in got.collect()} == {
+        "female": ("[70-80)", None, "None"), "male": ("[10-20)", "007", "2025-01-02 03:04:05.000006")}
+
+
+def test_failed_commit_leaves_the_old_watermark(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    lake.commit_watermark(spark, root, "2024-01-01 00:00:00")
+    target = tmp_path / "metadata" / "delta.json"
+    real = lake._path
+
+    def stops_before_rename(session, path):
+        fs, p = real(session, path)
+        assert target.exists()  # never missing, whatever step comes next
+        return fs, p
+
+    monkeypatch.setattr(lake, "_path", stops_before_rename)
+    monkeypatch.setattr(lake.uuid, "uuid4", lambda: (_ for _ in ()).throw(OSError("made up")))
+    with pytest.raises(OSError):
+        lake.commit_watermark(spark, root, "2024-02-01 00:00:00")
+    monkeypatch.undo()
+    assert lake.read_watermark(spark, root) == "2024-01-01 00:00:00"
+    lake.commit_watermark(spark, root, "2024-02-01 00:00:00")
+    assert lake.read_watermark(spark, root) == "2024-02-01 00:00:00"
+
+
+def test_merge_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    rows = [(1, "a", 1), (2, "a", 1), (1, "b", 2), (3, "c", 3), (1, "old", 3)]
+    feed = spark.createDataFrame(rows, "k int, v string, day int").select(
+        "k", "v", F.make_timestamp_ntz(F.lit(2025), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)).alias("at"),
+        F.lit(None).cast("timestamp_ntz").alias("changed"))
+    real, commits = lake.write_text, []
+
+    def stops_at_third(session, path, text):
+        if len(commits) == 2:
+            raise OSError("made up")
+        commits.append(text)
+        real(session, path, text)
+
+    monkeypatch.setattr(lake, "write_text", stops_at_third)
+    with pytest.raises(OSError):
+        current_table.merge_by_extract(spark, root, feed, "k", "at", "changed")
+    monkeypatch.undo()
+    current = lambda: {r["k"]: r["v"] for r in current_table.read_merged(spark, root, "k", "at", feed.schema).collect()}
+    assert current() == {1: "b", 2: "a"}
+    assert len(current_table.merge_by_extract(spark, root, feed, "k", "at", "changed")) == 1
+    assert current() == {1: "old", 2: "a", 3: "c"}
+    assert current_table.merge_by_extract(spark, root, feed, "k", "at", "changed") == []

@@ -89,18 +89,21 @@ def test_exact_percentiles(spark):
     assert got == {"a": (5, 3, 5), "b": (0, None, None), "c": (70, 35, 63)}
 
 
-def test_heavy_hitters_bounds(spark):
+def test_heavy_hitters_are_all_found(spark):
     rng = random.Random(11)
     items = ["hot"] * 3000 + ["warm"] * 400 + [f"c{rng.randint(0, 5000)}" for _ in range(6600)] + [None] * 50
     df = spark.createDataFrame([(x,) for x in items], "code string").repartition(4)
-    k = 50
-    got = {r["item"]: (r["count_estimate"], r["total"]) for r in sketches.heavy_hitters(df, "code", k).collect()}
-    truth = Counter(x for x in items if x is not None)
-    n = sum(truth.values())
-    assert {"hot", "warm"} <= set(got)
-    for item, (est, total) in got.items():
-        assert total == n
-        assert truth[item] - n / (k + 1) <= est <= truth[item]
+    got = dict(sketches.heavy_hitters(df, "code", 0.02).collect())
+    assert set(got) == {"hot", "warm"}
+    assert abs(got["hot"] - 3000) <= 10 and abs(got["warm"] - 400) <= 10  # 0.1% of the rows
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1, 3000).select("id", (F.col("id") + 1).alias("next")).repartition(3)
+    other = spark.createDataFrame([(9000, 9001), (9001, 9001), (9500, 9500)], "id bigint, next bigint")
+    got = {r["node"]: r["component"] for r in graph.connected_components(chain.unionByName(other), "id", "next").collect()}
+    assert got == {n: 1 for n in range(1, 3001)} | {9000: 9000, 9001: 9000, 9500: 9500}
+    assert graph.connected_components(other.limit(0), "id", "next").count() == 0
 
 
 def test_bernoulli_sample_is_reproducible(spark):
@@ -175,3 +178,13 @@ def test_ntz_micros_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     epoch = dt.datetime(1970, 1, 1)
     assert got == [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
+
+
+def test_long_quoted_field_is_one_field(spark):
+    # A made-up CSV file with a quoted field of 200,000 characters, a blank line and a second header.
+    text = "x," * 100_000
+    lines = [("f", 1, "id,name"), ("f", 2, f'7,"{text}"'), ("f", 3, ""), ("f", 4, "id,name"), ("f", 5, "x,y")]
+    df = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
+    rows, bad = csv_text.parse_declared(df, ["name", "id"], lambda c: T.IntegerType() if c == "id" else T.StringType())
+    assert [(r["id"], r["name"]) for r in rows.collect()] == [(7, text)]
+    assert [tuple(r) for r in bad.collect()] == [("f", 5, "type")]
