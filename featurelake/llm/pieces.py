@@ -19,7 +19,7 @@ SPACE = "▁"  # how pieces write a space
 #: A run of spaces belongs to the word after it; a line end stands alone.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 CUT = "\x1f"
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 48
 
 
