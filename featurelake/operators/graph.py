@@ -19,6 +19,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node in ``edges``: the smallest node it
     is linked to. Both columns hold non-NULL ids of one type; repeated edges,
     edges of a node with itself and an empty table are fine."""
+    edges = edges.select(left, right).distinct().checkpoint()  # read twice below
     nodes = edges.select(F.explode(F.array(left, right)).alias("node")).distinct()
     links = (edges.where(F.col(left) != F.col(right))
              .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")).distinct().checkpoint())
