@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featurelake.llm import (chat, html_text, near_duplicates, packing, piece_codec, quality_model, quality_rules,
                              surrogates, token_counts, vector_search)
+from featurelake.llm.tables import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,8 +69,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by both views and whether it is kept."""
-    scored = quality_model.score_documents(table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars"),
-                                           table(spark, data_dir, "labels"))
+    views = stored(quality_model.views(table(spark, data_dir, "documents"), "doc_id"), "quality-views")
+    scored = quality_model.judge(views, quality_model.co_train(views, table(spark, data_dir, "labels")))
     return scored.select("doc.doc_id", *[f"p_{view}" for view in quality_model.VIEWS], "quality", "kept")
 
 

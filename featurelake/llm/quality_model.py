@@ -48,12 +48,13 @@ CONTENT: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def views(docs: DataFrame) -> DataFrame:
-    """The documents as a struct ``doc`` beside the features of each view.
+def views(docs: DataFrame, *columns: str) -> DataFrame:
+    """The documents (all columns, or those named) as a struct ``doc`` beside
+    the features of each view.
     Nulls count as empty text, an unnamed source or language, and size 0."""
     text = F.coalesce("text", F.lit(""))
     named = docs.select(
-        F.struct("*").alias("doc"), *[feature(text).alias(name) for name, feature in CONTENT.items()],
+        F.struct(*columns or "*").alias("doc"), *[feature(text).alias(name) for name, feature in CONTENT.items()],
         F.log1p(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0)).cast("double")).alias("size"),
         F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"))
     content = VectorAssembler(inputCols=list(CONTENT), outputCol="content").transform(named)
