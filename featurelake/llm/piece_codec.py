@@ -18,6 +18,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from featurelake.llm.pieces import Remembered, Vocabulary, read_vocabulary, segm
 
 RAW_BYTE = re.compile("[\udc80-\udcff]")
 CLOSING = (".", ",")  # no piece has one right after a letter
+NO_PIECE = float("-inf")  # score of a pair that makes no piece
 EDGE = -1  # a segment's start, or a character that no piece holds
 
 
@@ -39,6 +41,7 @@ class PieceEncoder:
         for piece, i in vocabulary.ids.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
+        self.piece_bytes = pa.array([text.encode("utf-8", "surrogateescape") for text in vocabulary.texts], pa.binary())
         self.beside = Remembered(self._can_stand_beside)
         self.known = Remembered(self._encode_segment)
 
@@ -50,12 +53,14 @@ class PieceEncoder:
         """A short text's pieces by the merge rule itself: join the adjacent
         pair whose piece scores best, the leftmost of equals, until none is left."""
         parts, scores = list(text), self.vocabulary.scores
-        while True:
-            found = [(-scores[pair], i) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in scores]
-            if not found:
-                return parts
-            i = min(found)[1]
+        joined = [scores.get(pair, NO_PIECE) for pair in map(str.__add__, parts, parts[1:])]
+        while joined and (best := max(joined)) > NO_PIECE:
+            i = joined.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            for j in range(max(i - 1, 0), min(i + 1, len(joined))):  # the new piece's pairs
+                joined[j] = scores.get(parts[j] + parts[j + 1], NO_PIECE)
+        return parts
 
     def _can_stand_beside(self, pair: tuple[int, int]) -> bool:
         """Whether two tokens stay as they are when their texts are merged side by side."""
@@ -126,7 +131,12 @@ def text_of_ids(spark: SparkSession, ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
-        vocabulary = encoder_of(model.value).vocabulary
-        return pa.array([decode(x.values.to_numpy(), vocabulary) if x.is_valid else "" for x in batch], pa.string())
+        encoder = encoder_of(model.value)
+        pieces = pa.ListArray.from_arrays(batch.offsets, encoder.piece_bytes.take(batch.values))
+        try:
+            texts = pc.binary_join(pieces, b"").cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes form no character
+            return pa.array([decode(x.as_py() or (), encoder.vocabulary) for x in batch], pa.string())
+        return pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1)
 
     return decoded(ids)
