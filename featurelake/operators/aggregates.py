@@ -39,85 +39,38 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
     return df.unpivot(list(ids), list(cols), name_col, value_col)
 
 
-def slice_width(df: DataFrame, order: str, rows_per_slice: int = 1 << 12) -> int:
-    """Width of ``order`` value ranges holding about ``rows_per_slice`` rows on
-    average, from one small global aggregate (min, max, count)."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(order).alias("n")).first()
-    if not stats or not stats["n"]:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, span * rows_per_slice // int(stats["n"]))
-
-
-def _exclusive_running_sums(totals: DataFrame, group: str, step: str, sums: dict[str, str],
-                            steps_per_block: int) -> DataFrame:
-    """For each (group, step) row of ``totals``: for each ``out -> col``, the
-    sum of ``col`` over the group's rows with a smaller ``step``.
-
-    A window over a whole group would put all its steps in one task, so
-    steps are cut into blocks of ``steps_per_block``: a window inside each
-    block, plus block totals summed over the group's earlier blocks (one row
-    per block)."""
-    block = F.floor(F.col(step) / F.lit(steps_per_block)).cast("bigint")
-    blocked = totals.withColumn("_block", block)
-    earlier_in_block = (Window.partitionBy(group, "_block").orderBy(step)
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    within = blocked.select(group, step, "_block", *[
-        F.coalesce(F.sum(col).over(earlier_in_block), F.lit(0)).alias(f"_{out}_in_block")
-        for out, col in sums.items()])
-    block_totals = blocked.groupBy(group, "_block").agg(
-        *[F.sum(col).alias(f"_{out}_block_total") for out, col in sums.items()])
-    earlier_blocks = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = block_totals.select(group, "_block", *[
-        F.coalesce(F.sum(f"_{out}_block_total").over(earlier_blocks), F.lit(0)).alias(f"_{out}_blocks_before")
-        for out in sums])
-    joined = within.join(before_block, on=[within[group].eqNullSafe(before_block[group]),
-                                           within["_block"] == before_block["_block"]], how="inner")
-    return joined.select(within[group], within[step], *[
-        (F.col(f"_{out}_in_block") + F.col(f"_{out}_blocks_before")).cast("bigint").alias(out)
-        for out in sums])
+def range_slices(df: DataFrame, order: str, slices: int | None = None) -> DataFrame:
+    """``df`` with ``_slice``, the number of the range of ``order`` that a row
+    is in. Spark cuts the ranges by a sample of the values, so they hold about
+    equally many rows however the values are spread. They are checkpointed:
+    whoever reads the rows again must find the same ranges."""
+    dealt = df.repartitionByRange(order) if slices is None else df.repartitionByRange(slices, order)
+    return dealt.withColumn("_slice", F.spark_partition_id()).checkpoint()
 
 
 def prior_counts(df: DataFrame, group: str, order: str, flags: dict[str, str],
-                 bucket_width: int | None = None, slices_per_block: int = 1 << 12) -> DataFrame:
+                 slices: int | None = None) -> DataFrame:
     """For each row: how many rows of its ``group`` have a smaller ``order``
     value (``prior_rows``), and for each ``flags`` entry ``out -> flag`` the
-    sum of ``flag`` over those rows.
+    sum of ``flag`` over those rows. NULL is a group like any other.
 
     ``order`` must be unique within a group. A plain window over ``group``
-    would sort a hot group in one task, so the rows are cut into
-    (group, order div bucket_width) slices of at most ``bucket_width`` rows:
-    a window inside each slice, plus per-slice totals summed over the
-    earlier slices of the group, themselves in blocks of
-    ``slices_per_block`` slices so no task holds all slices of a hot group.
-    Without a ``bucket_width`` one is derived so that slices hold ~4096 rows."""
-    if bucket_width is None:
-        bucket_width = slice_width(df, order)
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
-    sliced = df.withColumn("_slice", bucket)
-    inner = Window.partitionBy(group, "_slice").orderBy(order)
-    within = sliced.withColumn("prior_rows_in_slice", F.row_number().over(inner) - 1)
-    for out, flag in flags.items():
-        within = within.withColumn(
-            f"_{out}_in_slice",
-            F.coalesce(F.sum(F.col(flag)).over(inner.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).cast("bigint"))
-    totals = sliced.groupBy(group, "_slice").agg(
-        F.count(F.lit(1)).alias("_slice_rows"),
-        *[F.sum(F.col(flag).cast("bigint")).alias(f"_{out}_slice_total") for out, flag in flags.items()])
-    before = _exclusive_running_sums(
-        totals, group, "_slice",
-        {"_rows_before": "_slice_rows", **{f"_{out}_before": f"_{out}_slice_total" for out in flags}},
-        slices_per_block)
-    joined = within.join(before, on=[within[group].eqNullSafe(before[group]),
-                                     within["_slice"] == before["_slice"]], how="inner")
-    result = joined.select(
-        *[within[c] for c in df.columns],
-        (F.col("prior_rows_in_slice") + F.col("_rows_before")).cast("bigint").alias("prior_rows"),
-        *[(F.col(f"_{out}_in_slice") + F.col(f"_{out}_before")).cast("bigint").alias(out)
-          for out in flags])
-    return result
+    would sort a hot group in one task. Here a window runs inside each slice
+    of a group (:func:`range_slices`), and what the group has in earlier
+    slices is added from totals of one row per group and slice."""
+    sliced = range_slices(df, order, slices)
+    counted = {"prior_rows": F.lit(1)} | {out: F.col(flag).cast("bigint") for out, flag in flags.items()}
+    before_row = Window.partitionBy(group, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before_slice = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of")).agg(
+        *[F.sum(value).alias(f"_{out}") for out, value in counted.items()])
+    earlier = totals.select("_group", "_of", *[
+        F.coalesce(F.sum(f"_{out}").over(before_slice), F.lit(0)).alias(f"_{out}") for out in counted])
+    within = sliced.select("*", *[
+        F.coalesce(F.sum(value).over(before_row), F.lit(0)).alias(out) for out, value in counted.items()])
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of"))
+    return within.join(earlier, same).select(
+        *df.columns, *[(F.col(out) + F.col(f"_{out}")).cast("bigint").alias(out) for out in counted])
 
 
 def exact_percentiles(df: DataFrame, group: str, value: str,

@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.functions.timefmt import ntz_micros
-
-
-def timestamp_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` plus the fraction of a second when it is not
-    zero, without trailing zeros (time-zone independent for timestamp_ntz)."""
-    micros = F.pmod(ntz_micros(ts), F.lit(1_000_000))
-    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), fraction))
-
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, NULLs, '?' markers, distinct non-NULL values
@@ -57,7 +46,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     def as_text(which: str) -> Column:
         return F.coalesce(F.col(f"{which}_s"), F.col(f"{which}_n").cast("string"),
-                          timestamp_text(F.col(f"{which}_t")), F.col(f"{which}_d").cast("string"))
+                          F.col(f"{which}_t").cast("string"), F.col(f"{which}_d").cast("string"))
 
     types = F.create_map(*[x for f in df.schema.fields
                            for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])

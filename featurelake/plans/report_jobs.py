@@ -262,17 +262,14 @@ def patient_prior_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current encounter: the same patient's encounters with a smaller
     id, and how many of those were early readmissions. Encounters without a
     patient number have none."""
-    cur = tables.labelled_current(spark, data_dir, ["patient_nbr"]).select("encounter_id", "patient_nbr",
-                                                          rm.LABEL_COLUMN)
-    known = cur.where(F.col("patient_nbr").isNotNull())
-    prior = agg.prior_counts(known, "patient_nbr", "encounter_id",
-                             {"prior_readmissions": rm.LABEL_COLUMN})
-    known_out = prior.select("encounter_id", "patient_nbr",
-                             F.col("prior_rows").alias("prior_encounters"), "prior_readmissions")
-    unknown = cur.where(F.col("patient_nbr").isNull()).select(
-        "encounter_id", "patient_nbr", F.lit(0).cast("bigint").alias("prior_encounters"),
-        F.lit(0).cast("bigint").alias("prior_readmissions"))
-    return known_out.unionByName(unknown)
+    shared_dir(spark)  # the slices are checkpointed there
+    cur = tables.labelled_current(spark, data_dir, ["patient_nbr"]).select(
+        "encounter_id", "patient_nbr", rm.LABEL_COLUMN)
+    prior = agg.prior_counts(cur, "patient_nbr", "encounter_id", {"prior_readmissions": rm.LABEL_COLUMN})
+    known = lambda count: F.when(F.col("patient_nbr").isNull(), 0).otherwise(F.col(count)).cast("bigint")
+    return prior.select("encounter_id", "patient_nbr", known("prior_rows").alias("prior_encounters"),
+                        known("prior_readmissions").alias("prior_readmissions"))
+
 
 
 PATIENT_PRIOR_ENCOUNTERS_SQL = f"""WITH {LABELLED_CURRENT_CTE}

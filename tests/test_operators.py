@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.operators import aggregates, dedup, graph, sketches
+from featurelake.operators import aggregates, dedup, graph, profiling, sketches
 from featurelake.sources import csv_text
 
 
@@ -65,12 +65,9 @@ def test_prior_counts_with_hot_group_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, 7 if i % 2 == 0 else rng.randint(1, 20), rng.randint(0, 1)) for i in range(1, 3001)]
     df = spark.createDataFrame(rows, "id bigint, grp bigint, flag int")
-    got = {r["id"]: (r["prior_rows"], r["prior_flags"])
-           for r in aggregates.prior_counts(df, "grp", "id", {"prior_flags": "flag"}, bucket_width=64).collect()}
-    # Blocks of three slices: the hot group's running totals span many blocks.
-    blocked = {r["id"]: (r["prior_rows"], r["prior_flags"])
-               for r in aggregates.prior_counts(df, "grp", "id", {"prior_flags": "flag"}, bucket_width=16,
-                                                slices_per_block=3).collect()}
+    got, sliced = ({r["id"]: (r["prior_rows"], r["prior_flags"]) for r in
+                    aggregates.prior_counts(df, "grp", "id", {"prior_flags": "flag"}, slices).collect()}
+                   for slices in (None, 9))
     seen = defaultdict(lambda: [0, 0])
     expected = {}
     for i, grp, flag in sorted(rows):
@@ -78,7 +75,25 @@ def test_prior_counts_with_hot_group_matches_brute_force(spark):
         seen[grp][0] += 1
         seen[grp][1] += flag
     assert got == expected
-    assert blocked == expected
+    assert sliced == expected
+
+
+def test_an_outlying_value_leaves_the_slices_even(spark):
+    ids = spark.range(1, 10_001).unionByName(spark.createDataFrame([(4 * 10**17,)], "id bigint"))
+    sizes = [r["count"] for r in aggregates.range_slices(ids, "id", 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 10_000 / 8
+
+
+def test_column_profile_ignores_the_session_time_zone(spark):
+    # 02:30 does not exist on this day in New York.
+    df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS at UNION ALL SELECT timestamp_ntz'2025-03-09 02:30:00.250'")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = profiling.column_profile(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["min_value"], row["max_value"]) == ("2025-03-09 02:30:00", "2025-03-09 02:30:00.25")
 
 
 def test_exact_percentiles(spark):
