@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.llm.tables import stored
+
 ROUNDS = 2
 SURE = 0.98  # probability from which a view's guess serves the other as a label
 PSEUDO_WEIGHT = 0.3  # of a guessed label beside a given one
@@ -108,9 +110,9 @@ def co_train(table: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Quali
     given = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
              .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    rows = (table.select(F.col("doc.doc_id").alias("doc_id"), *VIEWS).join(given, "doc_id", "left")
-            .select(*VIEWS, "label", F.when(F.col("label").isNotNull(), held).alias("held"), F.lit(1.0).alias("weight"))
-            .checkpoint())
+    rows = stored(table.select(F.col("doc.doc_id").alias("doc_id"), *VIEWS).join(given, "doc_id", "left")
+                  .select(*VIEWS, "label", F.when(F.col("label").isNotNull(), held).alias("held"), F.lit(1.0).alias("weight")),
+                  "quality-training")
     counts = {(r["held"], r["label"]): r["count"]
               for r in rows.where("label is not null").groupBy("held", "label").count().collect()}
     if len(counts) < 4:
@@ -137,7 +139,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc`` (all columns), ``p_content``, ``p_page``, ``quality`` and
     ``kept`` for every document, repeated rows included. Without labels of both
     kinds nothing can be learned: the scores are null and all are kept."""
-    table = views(docs)
+    table = stored(views(docs), "quality-views")
     return judge(table, co_train(table, labels))
 
 
