@@ -48,7 +48,8 @@ PATTERNS = {
     "phone": r"(?=[\d+(])(?<![\p{Alnum}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|"
              r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?<dot>[.-])\d{3}\k<dot>\d{4})(?!\p{Alnum})",
     "account": r"(?=[\dA-Z])(?<!\p{Alnum})(?:\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{12,19}|"
-               r"\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7})(?!\p{Alnum})",
+               r"\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}(?:(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3}| (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?|"
+               r"(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3}))(?!\p{Alnum})",
     "person": rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:{_TITLE}{_WORD}(?: {_WORD}){{0,2}}|"
               rf"(?:{'|'.join(MALE_NAMES + FEMALE_NAMES)}) {_WORD})(?!\p{{L}})",
 }
@@ -203,7 +204,7 @@ def replace_entities(text: Column, key: str) -> Column:
         return (F.when(_is("person", entity), person).when(_is("mail", entity), _other_mail(entity, key))
                 .when(_is("machine", entity), _other_machine(entity, key))
                 .when(_is("phone", entity), _other_phone(entity, key))
-                .when(_is("account", entity) & (F.length(F.regexp_replace(entity, r"\D", "")) < 20), _other_digits(entity, key, "account"))
+                .when(_is("account", entity), _other_digits(entity, key, "account"))
                 .otherwise(_other_secret(entity, key)))
 
     def rebuilt(found: Column) -> Column:

@@ -152,6 +152,20 @@ def surrogates_phones(text: str) -> list[str]:
     return re.findall(r"\+1 \(\d{3}\) \d{3}-\d{4}", text)
 
 
+def test_bank_accounts_of_all_lengths_are_replaced_whole(spark):
+    """Example numbers made up for documentation, in both ways of writing."""
+    numbers = ["NO9386011117947", "BE68539007547034", "NL91ABNA0417164300", "AT611904300234573201", "CH9300762011623852957",
+               "DE89370400440532013000", "GB29NWBK60161331926819", "ES9121000418450200051332", "PT50000201231234567890154",
+               "IT60X0542811101000000123456", "FR1420041010050500013M02606", "MT84MALT011000012345MTLCAST001S"]
+    numbers += [" ".join(n[i:i + 4] for i in range(0, len(n), 4)) for n in numbers]
+    df = spark.createDataFrame([(n, f"Pay to {n}, please.") for n in numbers], "number string, text string")
+    for row in df.select("number", surrogates.replace_entities(F.col("text"), "key").alias("r")).collect():
+        new = row["r"]["text"].removeprefix("Pay to ").removesuffix(", please.")
+        assert row["r"]["n_replaced"] == 1 and len(new) == len(row["number"]), row
+        assert [c for c in new if not c.isdigit()] == [c for c in row["number"] if not c.isdigit()]
+        assert new[-6:] != row["number"][-6:]
+
+
 def test_permutation_joins_no_two_numbers(spark):
     size = F.lit(100)
     pairs = spark.range(10_000).select(surrogates.permuted(F.floor(F.col("id") / 100), F.col("id") % 100, size, size, "k", "t").alias("p"))
