@@ -8,8 +8,8 @@ entity has the same surrogate in every document under one key.
   permutation of all numbers of that length, so two numbers can never meet in
   one surrogate, however many there are.
 * Mail addresses and secrets carry 80 bits or more of a keyed hash.
-* Names come from short lists, so names may meet. Within a document each name
-  is checked against those already given out and moves on to the next free one.
+* Names are built from syllables that a keyed hash chooses among 10**15 ways, so
+  two names hardly ever meet. Known first names keep their gender.
 
 A row is handled by itself: no shuffle, and nothing to lose with an executor.
 """
@@ -28,12 +28,9 @@ MALE_NAMES = ("James", "John", "Robert", "Michael", "David", "William", "Thomas"
               "Pierre", "Jean", "Luc", "Carlos", "Juan", "José", "Pablo", "Иван", "Пётр", "Сергей", "Алексей")
 FEMALE_NAMES = ("Mary", "Anna", "Linda", "Susan", "Sarah", "Emma", "Alice", "Laura", "Greta", "Heike", "Ursula",
                 "Claire", "Sophie", "Camille", "Carmen", "Lucía", "Elena", "Marta", "Ольга", "Ирина", "Наталья", "Мария")
-#: Surrogate surnames are a beginning and an ending, by script and gender.
-BEGINNINGS = {"latin": ("Ald", "Bren", "Cald", "Dorn", "Ell", "Fenn", "Garr", "Hart", "Ing", "Kell", "Lind", "Mar",
-                        "Nor", "Oster", "Pell", "Rud", "Sel", "Thorn", "Wald", "Yar"),
-              "cyrillic": ("Бел", "Вол", "Гор", "Дуб", "Зим", "Клим", "Лес", "Мор", "Нов", "Руд", "Сав", "Тих")}
-ENDINGS = {"latin": ("man", "berg", "ley", "ford", "son", "wick", "feld", "ton", "mont", "well", "stein", "ham"),
-           "male": ("ов", "ин", "ский"), "female": ("ова", "ина", "ская")}
+#: Letters that begin, carry and end a syllable of a surrogate name: a thousand syllables in each script.
+SYLLABLES = {"latin": ("bcdfghjklmnprstvwyzx", "aeiou", "lmnrstkdbg"), "cyrillic": ("бвгджзклмнпрстфхцчшщ", "аеиоу", "лмнрсткдбг")}
+N_SYLLABLES = 5
 
 _WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
 _TITLE = f"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OPEN_TITLES)})\\.? "
@@ -131,61 +128,38 @@ def _listed(values: tuple[str, ...]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def _name_parts(person: Column) -> Column:
-    """A person's title, its words after the title, gender and script."""
+def _other_person(person: Column, key: str) -> Column:
+    """The title stays; each word after it gets its own surrogate."""
     title = F.regexp_extract(person, f"^(?:{_TITLE})?", 0)
+    return let(title, lambda title: F.concat(title, F.array_join(F.transform(
+        F.split(F.substring(person, F.length(title) + 1, F.length(person)), " "), lambda word: _other_name(word, key)), " ")))
 
-    def parts(title: Column) -> Column:
-        words = F.split(F.substring(person, F.length(title) + 1, F.length(person)), " ")
-        bare = F.regexp_replace(title, r"\.? $", "")
-        gender = (F.when(bare.isin(*FEMALE_TITLES) | words[0].isin(*FEMALE_NAMES), "female")
-                  .when(bare.isin(*MALE_TITLES) | words[0].isin(*MALE_NAMES), "male").otherwise("open"))
-        return F.struct(title.alias("title"), words.alias("words"), gender.alias("gender"),
-                        F.when(person.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"))
-
-    return let(title, parts)
-
-
-def _candidate(part: Column, attempt: Column, key: str) -> Column:
-    """The surrogate that is ``attempt`` steps after a name's own place in its
-    list. After the whole list, names become double ones."""
-    cyrillic, female = part["script"] == "cyrillic", part["gender"] == "female"
-    own = lambda names, script: F.filter(_listed(names), lambda x: x.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
-    women_or_men = lambda script: F.when(female, own(FEMALE_NAMES, script)).otherwise(own(MALE_NAMES, script))
-    first = F.when(part["given"], F.when(cyrillic, women_or_men("cyrillic")).otherwise(women_or_men("latin"))).otherwise(
-        F.when(cyrillic, _listed(BEGINNINGS["cyrillic"])).otherwise(_listed(BEGINNINGS["latin"])))
-    last = F.when(part["given"], F.array(F.lit(""))).otherwise(
-        F.when(~cyrillic, _listed(ENDINGS["latin"])).when(female, _listed(ENDINGS["female"])).otherwise(_listed(ENDINGS["male"])))
-
-    def chosen(lists: Column) -> Column:
-        first, last = lists["first"], lists["last"]
-        size = F.size(first) * F.size(last)
-        name = lambda n: F.concat(first[(n % F.size(first)).cast("int")], last[(F.floor(n / F.size(first)) % F.size(last)).cast("int")])
-        at = part["hash"] % size + attempt
-        return F.when(attempt < size, name(at)).otherwise(F.concat(name(at), F.lit("-"), name(F.floor(attempt / size))))
-
-    return let(F.struct(first.alias("first"), last.alias("last")), chosen)
-
-
-def _new_names(persons: Column, key: str) -> Column:
-    """Array of (given, word, new) for all name words of a document's persons.
-    Equal words stay equal; different ones stay different."""
-    def words(person: Column) -> Column:
-        return let(_name_parts(person), lambda p: F.transform(p["words"], lambda word, i: F.struct(
-            (i < F.size(p["words"]) - 1).alias("given"), word.alias("word"), p["gender"].alias("gender"), p["script"].alias("script"),
-            _number(key, F.lit("name"), word).alias("hash"))))
-
-    def given_out(done: Column, part: Column) -> Column:
-        same = lambda x: (x["word"] == part["word"]) & (x["given"] == part["given"])
-        taken = F.flatten(F.transform(done, lambda x: F.array(x["word"], x["new"])))
-        free = let(taken, lambda taken: F.filter(
-            F.transform(F.sequence(F.lit(0), F.size(taken) + 1), lambda n: _candidate(part, n, key)),
-            lambda name: (name != part["word"]) & ~F.array_contains(taken, name))[0])
-        return F.when(F.exists(done, same), done).otherwise(F.concat(done, F.array(
-            F.struct(part["given"].alias("given"), part["word"].alias("word"), free.alias("new")))))
-
-    none = F.array().cast("array<struct<given: boolean, word: string, new: string>>")
-    return F.aggregate(F.flatten(F.transform(persons, words)), none, given_out)
+
+def _other_name(word: Column, key: str) -> Column:
+    """The surrogate of one word of a name. It depends on nothing but the word,
+    so it is the same in every document."""
+    cyrillic = word.rlike(r"\p{IsCyrillic}")
+
+    def listed(names: tuple[str, ...], number: Column) -> Column:
+        latin = tuple(name for name in names if name[0] < "\u0400")
+        other = tuple(name for name in names if name not in latin)
+        pick = lambda names: _listed(names)[(number % len(names)).cast("int")]
+        return F.concat(F.when(cyrillic, pick(other)).otherwise(pick(latin)), F.lit("-"))
+
+    def syllable(part: Column) -> Column:
+        places = (part % 20 + 1, F.floor(part / 20) % 5 + 1, F.floor(part / 100) + 1)
+        return F.concat(*[F.substring(F.when(cyrillic, F.lit(other)).otherwise(F.lit(latin)), place.cast("int"), F.lit(1))
+                          for latin, other, place in zip(*SYLLABLES.values(), places)])
+
+    def built(number: Column) -> Column:
+        digits = F.lpad((number % 1000**N_SYLLABLES).cast("string"), 3 * N_SYLLABLES, "0")
+        parts = F.transform(F.sequence(F.lit(0), F.lit(N_SYLLABLES - 1)), lambda i: F.substring(digits, 3 * i + 1, F.lit(3)).cast("int"))
+        name = F.initcap(F.array_join(F.transform(parts, syllable), ""))
+        return (F.when(word.isin(*FEMALE_NAMES), F.concat(listed(FEMALE_NAMES, number), name))
+                .when(word.isin(*MALE_NAMES), F.concat(listed(MALE_NAMES, number), name))
+                .when(cyrillic, F.concat(name, F.when(word.rlike("[ая]$"), "ова").otherwise("ов"))).otherwise(name))
+
+    return let(_number(key, F.lit("name"), word), built)
 
 
 def _is(kind: str, entity: Column) -> Column:
@@ -197,19 +171,15 @@ def replace_entities(text: Column, key: str) -> Column:
     ``n_replaced``, the number of places. Text without any, empty text and null
     come back as they are, with 0. Another ``key`` gives other surrogates; keep
     it secret, since with it the numbers can be turned back."""
-    def surrogate(entity: Column, names: Column) -> Column:
-        person = let(_name_parts(entity), lambda p: F.concat(p["title"], F.array_join(F.transform(
-            p["words"], lambda word, i: F.filter(
-                names, lambda x: (x["word"] == word) & (x["given"] == (i < F.size(p["words"]) - 1)))[0]["new"]), " ")))
-        return (F.when(_is("person", entity), person).when(_is("mail", entity), _other_mail(entity, key))
+    def surrogate(entity: Column) -> Column:
+        return (F.when(_is("person", entity), _other_person(entity, key)).when(_is("mail", entity), _other_mail(entity, key))
                 .when(_is("machine", entity), _other_machine(entity, key))
                 .when(_is("phone", entity), _other_phone(entity, key))
                 .when(_is("account", entity), _other_digits(entity, key, "account"))
                 .otherwise(_other_secret(entity, key)))
 
     def rebuilt(found: Column) -> Column:
-        persons = F.array_distinct(F.filter(found, lambda x: _is("person", x)))
-        new = let(_new_names(persons, key), lambda names: F.transform(found, lambda x: surrogate(x, names)))
+        new = F.transform(found, surrogate)
         between = F.split(text, ENTITY)
         joined = let(new, lambda new: F.array_join(F.flatten(F.transform(
             between, lambda part, i: F.array(part, F.coalesce(F.get(new, i), F.lit(""))))), ""))

@@ -166,6 +166,14 @@ def test_bank_accounts_of_all_lengths_are_replaced_whole(spark):
         assert new[-6:] != row["number"][-6:]
 
 
+def test_names_have_one_surrogate_each_everywhere(spark):
+    names = [f"{a}{b}{c}" for a in ("Ar", "Bo", "Cu", "De") for b in "bcdfghklmn" for c in ("an", "el", "is", "ov", "um")]
+    texts = [f"Mr {name} came." for name in names] + [" ".join(f"Mr {name} came." for name in names)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = [r["t"] for r in df.select("i", surrogates.replace_entities(F.col("text"), "key")["text"].alias("t")).orderBy("i").collect()]
+    assert got[-1] == " ".join(got[:-1]) and len(set(got[:-1])) == len(names)
+
+
 def test_permutation_joins_no_two_numbers(spark):
     size = F.lit(100)
     pairs = spark.range(10_000).select(surrogates.permuted(F.floor(F.col("id") / 100), F.col("id") % 100, size, size, "k", "t").alias("p"))
