@@ -9,7 +9,7 @@ are never exploded into rows, so the work needs no shuffle.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ BOILERPLATE = (
 )
 SEPARATOR = r"\s[|>»›•·/]\s"
 MAX_SEPARATORS = 2  # menu separators standing alone in a line
+#: Separators, or the words of boilerplate phrases, must be at least one in so
+#: many of a line's words to condemn it: a long line may mention a policy.
+WORDS_PER_MARK = 10
 SHORT = 3  # words that may all be capitals
 SENTENCE_MARK = r"[.!?,;:…。！？，、；：؟،।]"
 LONGEST_UNMARKED = 15  # words that a line may have without any sentence mark
@@ -43,10 +46,14 @@ def line_fails(line: Column) -> Column:
     letters = F.length(F.translate(line, " \t\n\x0b\x0c\r", ""))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     parts = lambda pattern: F.size(F.split(F.trim(line), pattern))
+    many = lambda marks: marks * WORDS_PER_MARK >= parts(WHITE)
+    found = lambda low, phrase: (F.length(low) - F.length(F.replace(low, F.lit(phrase), F.lit("")))) / len(phrase)
+    furniture = lambda low: reduce(add, [found(low, phrase) * len(phrase.split()) for phrase in BOILERPLATE])
     return ((line.rlike(f"[{SYMBOLS}]") & (symbols > MAX_SYMBOLS * letters))
             | (~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}") & (parts(WHITE) > SHORT))
-            | (parts(SEPARATOR) > MAX_SEPARATORS + 1)
-            | let(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
+            | ((parts(SEPARATOR) > MAX_SEPARATORS + 1) & many(parts(SEPARATOR) - 1))
+            | let(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE])
+                  & many(furniture(low)))
             | (~line.rlike(SENTENCE_MARK) & (parts(WHITE) > LONGEST_UNMARKED)))
 
 

@@ -130,6 +130,15 @@ def test_failed_lines_go_and_clean_documents_stay(spark):
     assert [tuple(r) for r in quality_rules.clean_documents(docs).collect()] == [(1, good, len(good))]
 
 
+def test_long_lines_may_mention_boilerplate_and_use_separators(spark):
+    article = "The council read the new privacy policy and / or its annex, then spoke about roads, schools and trees. " + " ".join(
+        f"Speaker {i} named reason {i * 7} for plan {i * 3}, and / or against it." for i in range(9))
+    furniture = ["Home / News / Sport / Shop", "Read our privacy policy and terms of use."]
+    lines = [article, *furniture]
+    failed = spark.createDataFrame([(x,) for x in lines], "line string").select(quality_rules.line_fails(F.col("line")).alias("f"))
+    assert [r["f"] for r in failed.collect()] == [False, True, True]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = ["Mr John Smith met Mrs Smith. Dr. Anna Jones called +1 (275) 555-5927 or +1 (275) 555-5928.",
              "Write to a.b@mail.example.com from 10.20.30.40, card 4111 1111 1111 1111, г-жа Иванова.",
