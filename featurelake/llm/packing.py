@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ def pack(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, li
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     longest = sizes[order[0]] if order else 0
     lengths = sorted(costs)
-    plans = [_best_fit(sizes, order, {c: costs[c] for c in lengths if c <= most}, lengths)
-             for most in lengths if most >= longest]
+    plans = [_best_fit(sizes, order, {c: costs[c] for c in chosen}, lengths)
+             for n in range(1, len(lengths) + 1) for chosen in combinations(lengths, n) if chosen[-1] >= longest]
     return min(plans, key=lambda plan: sum(costs[length] for length, _ in plan))
 
 

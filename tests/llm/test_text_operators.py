@@ -110,6 +110,13 @@ def test_page_layout():
     assert html_text.visible_text("<div>" * 50_000 + "deep") == "deep"
 
 
+def test_packing_compares_all_choices_of_lengths():
+    costs = {c: packing.sequence_cost(c) for c in packing.LENGTHS}
+    sizes = [5000] + [1500] * 50
+    total = lambda costs: sum(packing.sequence_cost(length) for length, _ in packing.pack(sizes, costs))
+    assert total(costs) <= total({8192: costs[8192]})
+
+
 def test_rule_counts_equal_a_plain_count(spark, odd_rows):
     repeats = spark.createDataFrame([(1, "one two three four five six seven eight nine " * 3, "")], odd_rows.schema)
     judged = odd_rows.unionByName(repeats).select("text", quality_rules.judge(F.col("text")).alias("v")).select("text", "v.*")
