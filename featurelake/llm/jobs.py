@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import (chat, html_text, near_duplicates, packing, piece_codec, quality_model, quality_rules,
-                             surrogates, token_counts, vector_search)
+from featurelake.llm import (benchmark_passages, chat, html_text, near_duplicates, packing, piece_codec, quality_model,
+                             quality_rules, surrogates, token_counts, vector_search)
 from featurelake.llm.tables import stored
 
 
@@ -100,3 +100,10 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return vector_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    found = benchmark_passages.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
