@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import (benchmark_passages, chat, html_text, near_duplicates, packing, piece_codec, quality_model,
-                             quality_rules, surrogates, token_counts, vector_search)
+from featurelake.llm import (benchmark_passages, chat, html_text, lexical_search, near_duplicates, packing, piece_codec,
+                             quality_model, quality_rules, surrogates, token_counts, vector_search)
 from featurelake.llm.tables import stored
 
 
@@ -107,3 +107,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = benchmark_passages.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
