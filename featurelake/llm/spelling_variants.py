@@ -17,25 +17,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelake.llm.benchmark_passages import LOWER, UPPER
 from featurelake.llm.tables import stored
 
 NOT_LETTERS = r"[^A-Za-zÀ-ÿ]+"
+TEXTS_AT_ONCE = 500
 SHORTEST, LEAST = 7, 2  # letters and occurrences of the words compared
 COMMONER = 10  # how many times as common a spelling must be to stand for another
-GROUPS, SECTIONS = 16, ((0, 5), (5, 10), (10, 16))
+GROUPS, STEP, SECTIONS = 16, 7, ((0, 5), (5, 10), (10, 16))
 BLOCK = 20_000  # words that one search holds, twice at most
-LEAF = 4096  # pairs that are compared at once instead of going further down
+LEAF = 16384  # pairs that are compared at once instead of going further down
 
 
 def letter_counts(words: pd.Series) -> np.ndarray:
-    """How many letters of each group a word has: code points with the same remainder."""
+    """How many letters of each group a word has. Letters are dealt out by code
+    point, in a step that gives every section some frequent ones."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     word = np.repeat(np.arange(len(words)), words.str.len())
-    return np.bincount(word * GROUPS + letters % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).clip(max=255).astype(np.uint8)
+    return np.bincount(word * GROUPS + letters * STEP % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).clip(max=60).astype(np.uint8)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -48,42 +51,60 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
+def halves(words: pd.Series) -> np.ndarray:
+    """Hashes of a word's first and last letters, half as many as it has, then
+    of half as many as it would have with a letter less. Of two words one edit
+    apart, the first or the last half of the shorter one's length is the same."""
+    sizes = lambda word: (len(word) // 2, (len(word) - 1) // 2)
+    return np.array([[(hash(word[:n]), hash(word[len(word) - n:])) for n in sizes(word)] for word in words]).reshape(-1, 2, 2)
+
+
 def close_leaves(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of places, the smaller one first, whose counts are within the
     budget. The rows of ``counts`` must be in order: a branch of the trie is a
     range of rows that begin alike."""
-    open_nodes = [(0, 0, len(counts), np.arange(len(counts)), np.zeros((2, len(counts)), np.int16))]
+    columns = np.ascontiguousarray(counts.T).astype(np.int8)
+    open_nodes = [(0, 0, len(counts), np.arange(len(counts)), np.zeros((2, len(counts)), np.int8))]
     while open_nodes:
         level, low, high, searching, spent = open_nodes.pop()
         if level == GROUPS or (high - low) * len(searching) <= LEAF:
-            off = counts[low:high].astype(np.int16) - counts[searching][:, None, :]
-            fits = (np.maximum(off, 0).sum(axis=2) <= 1) & (np.maximum(-off, 0).sum(axis=2) <= 1)
-            left, right = np.nonzero(fits & (searching[:, None] < np.arange(low, high)))
+            surplus, deficit = (np.repeat(x[:, None], high - low, axis=1) for x in spent)
+            for column in columns[level:]:
+                off = column[low:high] - column[searching][:, None]
+                surplus += np.maximum(off, 0)
+                deficit -= np.minimum(off, 0)
+                np.minimum(surplus, 2, out=surplus)
+                np.minimum(deficit, 2, out=deficit)
+            left, right = np.nonzero((surplus <= 1) & (deficit <= 1) & (searching[:, None] < np.arange(low, high)))
             yield searching[left], right + low
             continue
-        branch = counts[low:high, level]
+        branch = columns[level, low:high]
         starts = np.flatnonzero(np.diff(branch, prepend=branch[0] ^ 1)) + low
-        own = counts[searching, level].astype(np.int16)
+        own = columns[level, searching]
         for start, stop in zip(starts, [*starts[1:], high]):
-            off = int(counts[start, level]) - own
+            off = columns[level, start] - own
             now = spent + np.stack([np.maximum(off, 0), np.maximum(-off, 0)])
             go = (now <= 1).all(axis=0) & (searching < stop)
             if go.any():
                 open_nodes.append((level + 1, start, stop, searching[go], now[:, go]))
 
 
-def near_words(rows: pd.DataFrame, section: int) -> pd.DataFrame:
+def near_words(rows: pd.DataFrame, section: int, within: bool) -> pd.DataFrame:
     """All pairs of words one edit apart, each both ways, among ``rows``
     (``word``, ``n``, ``block``) that share a section of counts. Pairs that an earlier
-    section finds as well are left to it, as are those within one block where
-    there are two."""
+    section finds as well are left to it. Words of a pair are in one block if
+    ``within``, otherwise in two."""
     counts = letter_counts(rows["word"])
     order = np.lexsort(counts.T[::-1])
     counts, rows = counts[order], rows.iloc[order]
     word, n, block = (rows[name].to_numpy() for name in ("word", "n", "block"))
+    size, half = rows["word"].str.len().to_numpy(), halves(rows["word"])
     found = [(np.empty(0, int), np.empty(0, int))]
     for left, right in close_leaves(counts):
-        mine = (block[left] != block[right]) | (block[0] == block).all()
+        alike = half[left, (size[left] > size[right]).astype(int)] == half[right, (size[right] > size[left]).astype(int)]
+        likely = alike.any(axis=1)
+        left, right = left[likely], right[likely]
+        mine = (block[left] == block[right]) == within
         for start, stop in SECTIONS[:section]:
             mine &= (counts[left, start:stop] != counts[right, start:stop]).any(axis=1)
         pairs = [(a, b) for a, b in zip(left[mine], right[mine]) if one_edit_apart(word[a], word[b])]
@@ -94,11 +115,19 @@ def near_words(rows: pd.DataFrame, section: int) -> pd.DataFrame:
     return pd.DataFrame({"word": word[one], "near": word[other], "near_n": n[other]})
 
 
-def word_counts(text: Column, docs: DataFrame) -> DataFrame:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            words = pc.split_pattern_regex(pc.ascii_lower(batch["text"].slice(start, TEXTS_AT_ONCE)), pattern=NOT_LETTERS).flatten()
+            counts = pc.value_counts(words.filter(pc.greater_equal(pc.utf8_length(words), SHORTEST)))
+            yield pa.RecordBatch.from_arrays(counts.flatten(), ["word", "n"])
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts. A word is a whole run
     of letters of the western European alphabets, with A-Z in lower case."""
-    runs = F.filter(F.split(F.translate(text, UPPER, LOWER), NOT_LETTERS), lambda run: F.length(run) >= SHORTEST)
-    return docs.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST)
+    counted = docs.select("text").mapInArrow(_counted, "word string, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
 
 
 def _sections(words: DataFrame) -> DataFrame:
@@ -126,10 +155,10 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     point) if it occurs ten times as often as the word; otherwise it is null.
     Null and empty texts have no words; repeated rows count each time.
     """
-    words = stored(word_counts(F.col("text"), docs), "word-counts")
+    words = stored(word_counts(docs), "word-counts")
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return near_words(rows, int(key[0]))
+        return near_words(rows, int(key[0]), key[2] == key[3])
 
     pairs = _sections(words).groupBy("section", "same", "one", "two").applyInPandas(search, "word string, near string, near_n bigint")
     best = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
