@@ -160,7 +160,8 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return near_words(rows, int(key[0]), key[2] == key[3])
 
-    pairs = _sections(words).groupBy("section", "same", "one", "two").applyInPandas(search, "word string, near string, near_n bigint")
+    key = ["section", "same", "one", "two"]  # dealt out anew, for a section's blocks would stay in one task
+    pairs = _sections(words).repartition(*key).groupBy(*key).applyInPandas(search, "word string, near string, near_n bigint")
     best = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     frequent = -F.col("best.col1") >= COMMONER * F.col("n")
     placed = stored(words.join(best, "word", "left").select(
