@@ -12,6 +12,7 @@ contents, and the cheapest result stays.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import combinations
@@ -25,6 +26,8 @@ LENGTHS = (2048, 4096, 8192)
 WINDOW_TOKENS = 1 << 22
 #: How the rank files' vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer gaps are cut, since the tokenizer can't take them whole.
+LONG_GAP = re.compile(r"(\s{4096})")
 SEQUENCE = ("sequence_id bigint, capacity int, n_tokens int, doc_ids array<bigint>, "
             "spans array<struct<doc_id: bigint, first: bigint, length: int>>, token_ids array<int>")
 
@@ -81,6 +84,11 @@ def _tokenizer(ranks: bytes):
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(tokenizer, text: str) -> list[int]:
+    """A text's token ids. They decode to the text, however long its gaps are."""
+    return [token for part in LONG_GAP.split(text) for token in tokenizer.encode_ordinary(part)]
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, lengths: Sequence[int] = LENGTHS,
                    window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """Training sequences that together hold every token of every row's
@@ -105,7 +113,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, length
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), tokenizer.n_vocab], np.int32)
+                ids = np.array([*token_ids(tokenizer, text.as_py() or ""), tokenizer.n_vocab], np.int32)
                 held += len(ids)
                 pieces += [(doc_id.as_py(), at, ids[at:at + longest]) for at in range(0, len(ids), longest)]
                 if held >= window_tokens:
