@@ -17,12 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist iframe object svg audio video canvas "
+HIDDEN = frozenset("head script style template noscript title datalist iframe object desc defs metadata symbol audio video canvas "
                    "link meta base".split())
 #: Blocks with a blank line around them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCKS = SPACED | frozenset("html body div section article main header footer nav aside address li dt dd tr "
-                            "caption form details summary figcaption legend option center dialog".split())
+                            "caption form details summary figcaption legend option center dialog text".split())
 CELLS = frozenset(("td", "th"))
 ROWS_OF = frozenset(("thead", "tbody", "tfoot"))
 #: An opening tag ends these open elements, unless one of the second set is nearer.
@@ -33,7 +33,8 @@ IMPLIED_END = {
     "option": ({"option"}, {"select"}), "optgroup": ({"optgroup"}, {"select"}), "body": ({"head"}, set()),
 }
 ENDS_PARAGRAPH = ({"p"}, CELLS | {"table", "li", "div", "body", "button"})
-INVISIBLE_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(\w+)", re.I)
 WHITE = re.compile(r"[ \t\n\f\r]+")
 WIDEST_ALIGNED = 40
 
@@ -47,10 +48,21 @@ class Node:
         self.tag, self.attributes, self.children = tag, attributes or {}, []
 
     @property
-    def visible(self) -> bool:
+    def displayed(self) -> bool:
         a = self.attributes
         return not (self.tag in HIDDEN or "hidden" in a or self.tag == "input" or self.tag == "dialog" and "open" not in a
-                    or INVISIBLE_STYLE.search(a.get("style") or ""))
+                    or NOT_DISPLAYED.search(a.get("style") or ""))
+
+    def shows_text(self, inherited: bool) -> bool:
+        """Whether texts in the element can be seen. Parts of an invisible
+        element may be visible again."""
+        own = VISIBILITY.findall(self.attributes.get("style") or "")
+        return own[-1].lower() not in ("hidden", "collapse") if own else inherited
+
+    def number(self, name: str, least: int, most: int, default: int) -> int:
+        """An attribute that holds a whole number, within bounds."""
+        value = (self.attributes.get(name) or "").strip()
+        return max(least, min(most, int(value))) if re.fullmatch(r"-?[0-9]{1,9}", value) else default
 
 
 class TreeBuilder(HTMLParser):
@@ -86,6 +98,29 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
+    # A page is read at once, so what is not closed now never will be. As in a
+    # browser, an unclosed tag or comment takes the rest of the page.
+
+    def parse_starttag(self, i: int) -> int:
+        return self._to_end(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._to_end(super().parse_endtag(i))
+
+    def parse_html_declaration(self, i: int) -> int:
+        if self.rawdata.startswith("<![", i):
+            return self._to_end(self.parse_bogus_comment(i))
+        return self._to_end(super().parse_html_declaration(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._to_end(super().parse_comment(i, report))
+
+    def parse_pi(self, i: int) -> int:
+        return self._to_end(super().parse_pi(i))
+
+    def _to_end(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 else end
+
     def _end(self, tags: set[str], scope: set[str]) -> None:
         """Close the nearest open element among ``tags``, and all inside it,
         unless one of ``scope`` is nearer."""
@@ -149,8 +184,8 @@ def render(root: Node) -> str:
     """The visible text below a node. Nesting may be as deep as it likes: the
     walk keeps its own stack."""
     pages = [Page()]
-    tables: list[list[list[str]]] = []
-    todo: list[tuple] = [("node", root, False)]
+    tables: list[list[list[tuple[str, int]]]] = []
+    todo: list[tuple] = [("node", root, False, True)]
     while todo:
         step, *given = todo.pop()
         page = pages[-1]
@@ -165,22 +200,22 @@ def render(root: Node) -> str:
             page.gap |= tag in SPACED and not indent
         elif step == "end cell":
             pages.pop()
-            tables[-1][-1].append(page.done())
+            tables[-1][-1].append((page.done(), *given))
         elif step == "end table":
             for line in aligned(tables.pop()):
                 page.text(line, True)
                 page.end_line()
         else:
-            node, kept = given
-            if not node.visible:
+            node, kept, seen = given
+            if not node.displayed:
                 continue
-            tag = node.tag
+            tag, seen = node.tag, node.shows_text(seen)
             if tag == "br":
                 page.end_line(True)
                 continue
             if tag in CELLS and tables:
                 pages.append(Page())
-                todo.append(("end cell",))
+                todo.append(("end cell", node.number("colspan", 1, 1000, 1)))
             elif tag == "tr" and tables:
                 tables[-1].append([])
             elif tag in BLOCKS:
@@ -191,30 +226,52 @@ def render(root: Node) -> str:
                     tables.append([])
                     todo.append(("end table",))
             kept = kept or tag in ("pre", "textarea")
-            number = 0
+            number = node.number("start", -10**9, 10**9, 1) - 1
             steps = []
             for child in node.children:
                 if isinstance(child, str):
-                    if tag not in ROWS_OF | {"table", "tr"} or child.strip():
+                    if seen and (tag not in ROWS_OF | {"table", "tr"} or child.strip()):
                         steps.append(("text", child, kept))
                 else:
-                    if child.tag == "li" and child.visible:
-                        number += 1
+                    if child.tag == "li" and child.displayed:
+                        number = child.number("value", -10**9, 10**9, number + 1)
                         steps.append(("mark", f"{number}. " if tag == "ol" else "- "))
-                    steps.append(("node", child, kept))
+                    steps.append(("node", child, kept, seen))
             todo += reversed(steps)
     return pages[0].done()
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as text lines with their cells in columns. A column is as
-    wide as its longest line of at most 40 characters; longer lines are whole
-    and push the cells after them to the right."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [max((len(line) for row in cells if len(row) > i for line in row[i] if len(line) <= WIDEST_ALIGNED), default=0)
-              for i in range(max(map(len, cells), default=0))]
-    return ["  ".join((row[i][n] if n < len(row[i]) else "").ljust(widths[i]) for i in range(len(row))).rstrip()
-            for row in cells for n in range(max(map(len, row), default=0))]
+def aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
+    """Table rows, given as cells' texts and the numbers of columns they span,
+    as text lines with their cells in columns. A column is as wide as the
+    longest line of at most 40 characters in cells of its own; longer lines are
+    whole and push the cells after them to the right."""
+    widths: dict[int, int] = {}
+    placed = []
+    for row in rows:
+        at, cells = 0, []
+        for text, span in row:
+            lines = text.split("\n")
+            cells.append((at, span, lines))
+            if span == 1:
+                widths[at] = max(widths.get(at, 0), *(len(line) for line in lines if len(line) <= WIDEST_ALIGNED), 0)
+            at += span
+        placed.append(cells)
+    gap = 2
+    starts, at = {}, 0
+    for column in range(max(widths, default=-1) + 2):
+        starts[column] = at
+        at += widths[column] + gap if column in widths else 0
+    result = []
+    for cells in placed:
+        for n in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for i, (column, _, lines) in enumerate(cells):
+                behind = starts.get(column, at)
+                line = line.ljust(behind) if len(line) + gap <= behind or not i else line + " " * gap
+                line += lines[n] if n < len(lines) else ""
+            result.append(line.rstrip())
+    return result
 
 
 def visible_text(html: str | None) -> str:
