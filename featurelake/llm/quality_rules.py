@@ -22,6 +22,9 @@ WINDOW = 8  # words
 MIN_WORDS = 20
 MAX_REPEATED = 30  # per cent of words in repeated windows
 MAX_SYMBOLS = 0.05  # of a line's characters other than white space
+#: Symbols that ordinary writing uses: marks of headings, bullets and quotes at a
+#: line's start, amounts of money, percentages, and "and" between words.
+PLAIN_SYMBOLS = r"^\s*(?:#{1,6}|[*>])(?=\s)|[$](?=\d)|(?<=\d[ ]?)%|(?<=[\p{L}\p{N}] ?)&(?= ?[\p{L}\p{N}])"
 MAX_LOST = 0.5  # of a document's characters in words
 #: Phrases of page furniture, matched without regard to case.
 BOILERPLATE = (
@@ -44,12 +47,12 @@ def line_fails(line: Column) -> Column:
     """Whether a line is symbol noise, shouting, a menu, page boilerplate or a
     long run of words without any sentence mark. Blank lines pass."""
     letters = F.length(F.translate(line, " \t\n\x0b\x0c\r", ""))
-    symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
+    symbols = lambda line: F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     parts = lambda pattern: F.size(F.split(F.trim(line), pattern))
     many = lambda marks: marks * WORDS_PER_MARK >= parts(WHITE)
     found = lambda low, phrase: (F.length(low) - F.length(F.replace(low, F.lit(phrase), F.lit("")))) / len(phrase)
     furniture = lambda low: reduce(add, [found(low, phrase) * len(phrase.split()) for phrase in BOILERPLATE])
-    return ((line.rlike(f"[{SYMBOLS}]") & (symbols > MAX_SYMBOLS * letters))
+    return (((symbols(line) > MAX_SYMBOLS * letters) & (symbols(F.regexp_replace(line, PLAIN_SYMBOLS, "")) > MAX_SYMBOLS * letters))
             | (~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}") & (parts(WHITE) > SHORT))
             | ((parts(SEPARATOR) > MAX_SEPARATORS + 1) & many(parts(SEPARATOR) - 1))
             | let(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE])

@@ -110,6 +110,24 @@ def test_page_layout():
     assert html_text.visible_text("<div>" * 50_000 + "deep") == "deep"
 
 
+def test_odd_markup_is_read_as_browsers_do():
+    read = html_text.visible_text
+    assert [read(x) for x in ("<![foo[x]]>a", "a<![ x", "a<!-- x", "a<?x", "a<b c='d", "a<!-- > -->b")] == ["a", "a", "a", "a", "a", "ab"]
+    for unclosed in ("<a ", "<!-- > ", "</a ", "<![ ", "<a x='"):
+        assert read("seen" + unclosed * 200_000) == "seen"
+    assert read("<table><tr><th colspan=2>Name<th>Age<tr><td>Bo<td>Li<td>12</table>") == "Name    Age\nBo  Li  12"
+    assert read("<ol start=5><li>a<li>b<li value=9>c</ol>") == "5. a\n6. b\n9. c"
+    assert read("<div style='visibility: hidden'>no<p style='visibility:visible'>yes</div>") == "yes"
+    assert read("<svg><title>no</title><text>label</text></svg>") == "label"
+
+
+def test_tokens_of_very_long_gaps_and_words():
+    tokenizer = packing._tokenizer(open(RANKS, "rb").read())
+    for text in (" " * 1_000_000 + "end", "\n" * 1_000_000, "a" * 1_000_000, "short text"):
+        assert tokenizer.decode(packing.token_ids(tokenizer, text)) == text
+    assert packing.token_ids(tokenizer, "two  words") == tokenizer.encode_ordinary("two  words")
+
+
 def test_packing_compares_all_choices_of_lengths():
     costs = {c: packing.sequence_cost(c) for c in packing.LENGTHS}
     sizes = [5000] + [1500] * 50
@@ -126,6 +144,8 @@ def test_rule_counts_equal_a_plain_count(spark, odd_rows):
         windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
         repeated = {j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in text.split("\n") if line.translate(dict.fromkeys(range(9, 14), " ")).strip(" ")]
+        assert (row["n_symbols"], row["n_dup_lines"]) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
         assert row["base_failed"] == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
@@ -146,6 +166,13 @@ def test_long_lines_may_mention_boilerplate_and_use_separators(spark):
     assert [r["f"] for r in failed.collect()] == [False, True, True]
 
 
+def test_headings_bullets_and_prices_are_no_noise(spark):
+    plain = ["# Introduction", "* buy milk", "It costs $5.", "R&D", "Up 7 % or 8%.", "> quoted", "Salt & pepper"]
+    noise = ["#*$ |", "te#xt wi*th no$ise", "$$$ now", "<<>> a", "&&", "a | b"]
+    failed = spark.createDataFrame([(x,) for x in plain + noise], "line string").select(quality_rules.line_fails(F.col("line")).alias("f"))
+    assert [r["f"] for r in failed.collect()] == [False] * len(plain) + [True] * len(noise)
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = ["Mr John Smith met Mrs Smith. Dr. Anna Jones called +1 (275) 555-5927 or +1 (275) 555-5928.",
              "Write to a.b@mail.example.com from 10.20.30.40, card 4111 1111 1111 1111, г-жа Иванова.",
