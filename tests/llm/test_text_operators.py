@@ -217,6 +217,30 @@ def test_names_have_one_surrogate_each_everywhere(spark):
     assert got[-1] == " ".join(got[:-1]) and len(set(got[:-1])) == len(names)
 
 
+def test_people_are_found_whole_and_again(spark):
+    """Names and addresses are made up for the test."""
+    texts = ["Mr John Smith came. Later Smith left, and Smith's dog too. SMITH!", "Mary Anne Johnson spoke. Johnson sat.",
+             "Wei Zhang, Fatima Khan and Bob Miller.", "KAREN JONES, JOHN SMITH", "Mr Παπαδόπουλος", "From fe80::1ff:fe23:4567:890a and "
+             "2001:0db8:85a3:0000:0000:8a2e:0370:7334 at 12:30:45 by std::vector", "The Smith forged iron."]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r["t"] for r in df.select("i", surrogates.replace_entities(F.col("text"), "key")["text"].alias("t")).orderBy("i").collect()]
+    for name in ("Smith", "SMITH", "Johnson", "Anne", "Wei Zhang", "Zhang", "Khan", "Miller", "JONES", "Παπ", "fe80", "85a3"):
+        assert all(name not in text for text in got[:-1]), (name, got)
+    smith = got[0].split()[2].rstrip(".")
+    assert got[0].endswith(f" came. Later {smith} left, and {smith}'s dog too. {smith.upper()}!")
+    assert got[3].split()[-1] == smith.upper() and got[4][3:].lower() != got[4][3:] and "α" <= got[4][-1] <= "ω"
+    assert got[5].endswith(" at 12:30:45 by std::vector") and got[-1] == texts[-1]
+
+
+def test_names_of_a_document_stay_apart(spark):
+    """With a thousand surrogates only, some of thirty names would meet in most documents."""
+    names = [f"{a}{b}el" for a in ("Ar", "Bo", "Cu") for b in "bcdfghklmn"]
+    texts = [" ".join(f"Mr {name}{end}." for name in names) for end in ("", "a", "o", "is", "um", "ov")]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in df.select(surrogates.replace_entities(F.col("text"), "key", syllables=1)["text"].alias("t")).collect():
+        assert len(set(row["t"].split(". "))) == len(names)
+
+
 def test_permutation_joins_no_two_numbers(spark):
     size = F.lit(100)
     pairs = spark.range(10_000).select(surrogates.permuted(F.floor(F.col("id") / 100), F.col("id") % 100, size, size, "k", "t").alias("p"))
