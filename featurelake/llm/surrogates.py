@@ -50,7 +50,10 @@ TURNS = 8  # choices of a document's surrogate names, if some of them meet
 
 _WORD = r"\p{Lu}[\p{L}'’-]*\p{L}(?<!['’]s)"
 _TITLE = f"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OPEN_TITLES)})\\.? "
-_FIRST_NAME = f"(?iu:{'|'.join(MALE_NAMES + FEMALE_NAMES)})"
+#: First names by their initial, so that most words are ruled out by one letter.
+_FIRST_NAME = "(?:" + "|".join(
+    f"{initial}(?iu:{'|'.join(name[1:] for name in MALE_NAMES + FEMALE_NAMES if name[0] == initial)})"
+    for initial in sorted({name[0] for name in MALE_NAMES + FEMALE_NAMES})) + ")"
 _GROUPS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What each kind of entity looks like; on the same start the first one wins.
@@ -60,7 +63,7 @@ PATTERNS = {
               r"[\p{Alnum}+/_-]{8,}+|(?=\p{XDigit})(?<!\p{Alnum})(?=\d{0,40}[a-fA-F])\p{XDigit}{32,}+(?!\p{Alnum})",
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "machine": rf"(?=\d)(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)|"
-               rf"(?=\p{{XDigit}}{{0,4}}:)(?<![\p{{Alnum}}:.])(?=[\p{{XDigit}}:]{{0,38}}\d)"
+               rf"(?=[0-9A-Fa-f:])(?<![\p{{Alnum}}:.])(?=\p{{XDigit}}{{0,4}}:)(?=[\p{{XDigit}}:]{{0,38}}\d)"
                rf"(?:{_GROUPS}{{7}}|(?:{_GROUPS}{{0,5}})?::(?:{_GROUPS}{{0,5}})?)(?![\p{{Alnum}}:])",
     "phone": r"(?=[\d+(])(?<![\p{Alnum}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|"
              r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?<dot>[.-])\d{3}\k<dot>\d{4})(?!\p{Alnum})",
@@ -236,17 +239,16 @@ def replace_entities(text: Column, key: str, syllables: int = N_SYLLABLES) -> Co
             between, lambda part, i: F.array(part, F.coalesce(F.get(new, i), F.lit(""))))), ""))
         return F.struct(joined.alias("text"), F.size(found).alias("n_replaced"))
 
-    def with_later_mentions(names: Column) -> Column:
-        """Also replaces the words of names where they stand alone."""
+    def replaced(names: Column) -> Column:
+        """Names are also replaced where one of their words stands alone."""
         again = F.concat(F.lit(ENTITY + r"|(?=\p{Lu})(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
-        return let(again, lambda pattern: let(_turn_without_collision(names, other_name), lambda turn: let(
-            F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: rebuilt(found, pattern, names, turn))))
-
-    def replaced(found: Column) -> Column:
-        words = F.flatten(F.transform(F.filter(found, lambda x: _is("person", x)), _name_words))
-        spellings = F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word), F.initcap(F.lower(word)))))
-        return let(F.array_distinct(spellings), lambda names: F.when(F.size(names) > 0, with_later_mentions(names)).otherwise(
-            rebuilt(found, F.lit(ENTITY), names, F.lit(0))))
-
-    return F.when(text.rlike(ENTITY), let(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), replaced)).otherwise(
+        some = F.size(names) > 0
+        return let(F.when(some, again).otherwise(ENTITY), lambda pattern: let(
+            F.when(some, _turn_without_collision(names, other_name)).otherwise(0), lambda turn: let(
+                F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: rebuilt(found, pattern, names, turn))))
+
+    people = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
+    words = F.flatten(F.transform(people, _name_words))
+    spellings = F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word), F.initcap(F.lower(word)))))
+    return F.when(text.rlike(ENTITY), let(F.array_distinct(spellings), replaced)).otherwise(
         F.struct(text.alias("text"), F.lit(0).alias("n_replaced")))
