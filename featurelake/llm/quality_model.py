@@ -1,7 +1,7 @@
 """A quality classifier that learns from two views of a document.
 
-One model sees the text, the other only what the page says of itself (source,
-language, size). Both start from the labelled documents. Over some rounds each
+One model sees the text (its words and how it is written), the other only what
+the page says of itself (source, language, size). Both start from the labelled documents. Over some rounds each
 labels the documents that it is sure of, among all that have no label, for the
 other to learn from. Their scores are then calibrated on labelled documents
 that neither has learned from, and added up.
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ SURE = 0.98  # probability from which a view's guess serves the other as a label
 PSEUDO_WEIGHT = 0.3  # of a guessed label beside a given one
 KEPT_FROM = 0.5
 HASHED = 64  # places for sources and languages
+WORDS = 512  # places for words
 
 VIEWS = ("content", "page")
 
@@ -37,7 +38,7 @@ def _share(text: Column, chars: str) -> Column:
     return F.sqrt((F.length(text) - F.length(F.translate(text, chars, ""))) / (F.length(text) + 1))
 
 
-#: What the content view knows of a text.
+#: What the content view knows of a text beside its words.
 CONTENT: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda text: _share(text, "#*$%&<>@^~=_{}\\"),
     "bars": lambda text: _share(text, "|"),
@@ -58,8 +59,12 @@ def views(docs: DataFrame, *columns: str) -> DataFrame:
     named = docs.select(
         F.struct(*columns or "*").alias("doc"), *[feature(text).alias(name) for name, feature in CONTENT.items()],
         F.log1p(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0)).cast("double")).alias("size"),
-        F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"))
-    content = VectorAssembler(inputCols=list(CONTENT), outputCol="content").transform(named)
+        F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
+        F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORDS).transform(named)
+    # Of length 1, so that a long text's words weigh no more than a short one's.
+    worded = Normalizer(inputCol="counts", outputCol="vocabulary").transform(counted)
+    content = VectorAssembler(inputCols=[*CONTENT, "vocabulary"], outputCol="content").transform(worded)
     return FeatureHasher(inputCols=["size", "source", "lang"], outputCol="page",
                          numFeatures=HASHED).transform(content).select("doc", *VIEWS)
 
