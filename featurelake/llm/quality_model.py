@@ -33,19 +33,24 @@ WORDS = 512  # places for words
 VIEWS = ("content", "page")
 
 
-def _share(text: Column, chars: str) -> Column:
-    """Root of the share of some characters in a text, so that few still show."""
-    return F.sqrt((F.length(text) - F.length(F.translate(text, chars, ""))) / (F.length(text) + 1))
+def _share(text: Column, char: str) -> Column:
+    """Root of a character's share in a text, so that few still show."""
+    return F.sqrt((F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))) / (F.length(text) + 1))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """Root of a pattern's matches per character. Meant for what is rare in most texts."""
+    return F.sqrt(F.regexp_count(text, F.lit(pattern)) / (F.length(text) + 1))
 
 
 #: What the content view knows of a text beside its words.
 CONTENT: dict[str, Callable[[Column], Column]] = {
-    "symbols": lambda text: _share(text, "#*$%&<>@^~=_{}\\"),
+    "symbols": lambda text: _matches(text, r"[#*$%&<>@^~=_{}\\]"),
     "bars": lambda text: _share(text, "|"),
     "shouts": lambda text: _share(text, "!"),
-    "digits": lambda text: _share(text, "0123456789"),
-    "capitals": lambda text: F.sqrt(F.regexp_count(text, F.lit(r"\p{Lu}{2}")) / (F.length(text) + 1)),
-    "stutter": lambda text: F.sqrt(F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s\1(?!\S)")) / (F.length(text) + 1)),
+    "digits": lambda text: _matches(text, "[0-9]"),
+    "capitals": lambda text: _matches(text, r"\p{Lu}{2}"),
+    "stutter": lambda text: _matches(text, r"(?<!\S)(\S++)\s\1(?!\S)"),
     "spaces": lambda text: _share(text, " "),
     "lines": lambda text: _share(text, "\n"),
 }
