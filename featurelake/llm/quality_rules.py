@@ -116,7 +116,8 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failed lines taken out of ``text`` and
     ``n_chars`` brought up to date. Every row is judged by itself, so repeated
     rows fare alike; all columns stay, an empty table stays empty."""
-    verdict = judge(F.col("text"))
-    checked = docs.select(F.struct("*").alias("doc"), verdict.alias("verdict")).where(F.col("verdict.kept"))
+    # Spark would judge each text twice for a condition after the select: once to test it, once for the result.
+    passed = F.filter(F.array(judge(F.col("text"))), lambda verdict: verdict["kept"])
+    checked = docs.select(F.struct("*").alias("doc"), F.explode(passed).alias("verdict"))
     new = {"text": F.col("verdict.cleaned"), "n_chars": F.length("verdict.cleaned").cast("long")}
     return checked.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
