@@ -135,7 +135,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = RE
     Null, zero and non-finite vectors take no part, nor do those whose length
     is not the commonest. Centres are fitted on at most 20,000 vectors; every
     vector is indexed. Lists are cut into blocks, and so are their queries, so a
-    list that holds a third of all rows is many tasks' work. Repeated rows are
+    list that holds a third of all rows is many tasks' work. A query whose id is not
+    repeated gets fewer than ``k`` neighbours only if there are no more. Repeated rows are
     repeated in the result; rows with a null ``vec_id`` are left out.
     """
     table = stored(vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
@@ -150,17 +151,24 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = RE
     centres = fit_centres(sample, min(MOST_LISTS, len(sample), max(1, sizes["count"] // LIST_SIZE)))
     probes, turn = lists_to_probe(sample, centres, k, recall), rotation(sizes["d"])
 
+    @F.pandas_udf("int")
+    def own_list(batch: pd.Series) -> pd.Series:
+        return pd.Series(_distances(np.stack(batch), centres).argmin(axis=1))
+
+    rows = table.select("vec_id", "vector", own_list("vector").alias("list"))
+    held = dict(rows.groupBy("list").count().collect())  # one row per list, so at most 1,024
+    in_list = np.array([held.get(at, 0) for at in range(len(centres))])
+
     @F.pandas_udf("array<int>")
-    def lists(batch: pd.Series, n: pd.Series) -> pd.Series:
+    def lists(batch: pd.Series) -> pd.Series:
         order = _distances(np.stack(batch), centres).argsort(axis=1, kind="stable")
-        return pd.Series([row[:count] for row, count in zip(order, n)])
-
-    dealt = table.withColumn("lists", lists("vector", F.when(F.col("asked"), probes).otherwise(1)))
-    rows = dealt.select("vec_id", "vector", F.col("lists")[0].alias("list"))
-    asked = dealt.where("asked").select("vec_id", "vector", F.explode("lists").alias("list"))
-    # one row per list, so at most 1,024
-    parts = {name: {row["list"]: -(-row["count"] // BLOCK) for row in part.groupBy("list").count().collect()}
-             for name, part in (("rows", rows), ("queries", asked))}
+        # Small lists may hold fewer than k vectors besides the query, so it looks into more.
+        enough = (np.cumsum(in_list[order], axis=1) <= k).sum(axis=1) + 1
+        return pd.Series([row[:max(probes, n)] for row, n in zip(order, enough)])
+
+    asked = table.where("asked").select("vec_id", "vector", F.explode(lists("vector")).alias("list"))
+    parts = {name: {at: -(-n // BLOCK) for at, n in counts.items()}
+             for name, counts in (("rows", held), ("queries", dict(asked.groupBy("list").count().collect())))}
     count = lambda name: F.element_at(F.create_map(*[F.lit(x) for pair in parts[name].items() for x in pair] or [F.lit(-1), F.lit(1)]),
                                       F.col("list"))
     own = lambda name: F.pmod(F.xxhash64("vec_id"), F.coalesce(count(name), F.lit(1))).cast("int")
