@@ -69,8 +69,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by both views and whether it is kept."""
-    views = stored(quality_model.views(table(spark, data_dir, "documents"), "doc_id"), "quality-views")
-    scored = quality_model.judge(views, quality_model.co_train(views, table(spark, data_dir, "labels")))
+    measured = stored(quality_model.measures(table(spark, data_dir, "documents"), "doc_id"), "quality-measures")
+    scored = quality_model.judge(measured, quality_model.co_train(measured, table(spark, data_dir, "labels")))
     return scored.select("doc.doc_id", *[f"p_{view}" for view in quality_model.VIEWS], "quality", "kept")
 
 

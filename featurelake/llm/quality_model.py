@@ -56,9 +56,13 @@ CONTENT: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def views(docs: DataFrame, *columns: str) -> DataFrame:
+#: What is stored of a document. Counts of words take far less room than the vectors made of them.
+MEASURES = (*CONTENT, "size", "source", "lang", "counts")
+
+
+def measures(docs: DataFrame, *columns: str) -> DataFrame:
     """The documents (all columns, or those named) as a struct ``doc`` beside
-    the features of each view.
+    what the views are made of.
     Nulls count as empty text, an unnamed source or language, and size 0."""
     text = F.coalesce("text", F.lit(""))
     named = docs.select(
@@ -66,12 +70,16 @@ def views(docs: DataFrame, *columns: str) -> DataFrame:
         F.log1p(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0)).cast("double")).alias("size"),
         F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
         F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORDS).transform(named)
+    return HashingTF(inputCol="words", outputCol="counts", numFeatures=WORDS).transform(named).drop("words")
+
+
+def views(measured: DataFrame) -> DataFrame:
+    """The features of each view in place of the measures."""
     # Of length 1, so that a long text's words weigh no more than a short one's.
-    worded = Normalizer(inputCol="counts", outputCol="vocabulary").transform(counted)
+    worded = Normalizer(inputCol="counts", outputCol="vocabulary").transform(measured)
     content = VectorAssembler(inputCols=[*CONTENT, "vocabulary"], outputCol="content").transform(worded)
     return FeatureHasher(inputCols=["size", "source", "lang"], outputCol="page",
-                         numFeatures=HASHED).transform(content).select("doc", *VIEWS)
+                         numFeatures=HASHED).transform(content).drop(*MEASURES, "vocabulary")
 
 
 def _logit(p: Column) -> Column:
@@ -112,17 +120,18 @@ def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
                               maxIter=25, family="binomial").fit(rows)
 
 
-def co_train(table: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
-    """The model learned from ``views`` of documents and ``labels`` (``doc_id``,
+def co_train(measured: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """The model learned from ``measures`` of documents and ``labels`` (``doc_id``,
     ``quality`` 0 or 1). Every labelled document takes part, a fifth of them for
     calibration only; every other document may be labelled by the views. None
     if the labels don't hold both kinds of quality, in either part."""
     given = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
              .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    rows = stored(table.select(F.col("doc.doc_id").alias("doc_id"), *VIEWS).join(given, "doc_id", "left")
-                  .select(*VIEWS, "label", F.when(F.col("label").isNotNull(), held).alias("held"), F.lit(1.0).alias("weight")),
-                  "quality-training")
+    rows = views(stored(
+        measured.select(F.col("doc.doc_id").alias("doc_id"), *MEASURES).join(given, "doc_id", "left")
+        .select(*MEASURES, "label", F.when(F.col("label").isNotNull(), held).alias("held"), F.lit(1.0).alias("weight")),
+        "quality-training"))
     counts = {(r["held"], r["label"]): r["count"]
               for r in rows.where("label is not null").groupBy("held", "label").count().collect()}
     if len(counts) < 4:
@@ -149,12 +158,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc`` (all columns), ``p_content``, ``p_page``, ``quality`` and
     ``kept`` for every document, repeated rows included. Without labels of both
     kinds nothing can be learned: the scores are null and all are kept."""
-    table = stored(views(docs), "quality-views")
-    return judge(table, co_train(table, labels))
+    measured = stored(measures(docs), "quality-measures")
+    return judge(measured, co_train(measured, labels))
 
 
-def judge(table: DataFrame, model: QualityModel | None) -> DataFrame:
+def judge(measured: DataFrame, model: QualityModel | None) -> DataFrame:
+    """Scores and verdict in place of the measures."""
     if model is None:
         nothing = {name: F.lit(None).cast("double") for name in (*[f"p_{view}" for view in VIEWS], "quality")}
-        return table.withColumns(nothing).withColumn("kept", F.lit(True)).drop(*VIEWS)
-    return model.score(table).withColumn("kept", F.col("quality") >= KEPT_FROM).drop(*VIEWS)
+        return measured.withColumns(nothing).withColumn("kept", F.lit(True)).drop(*MEASURES)
+    return model.score(views(measured)).withColumn("kept", F.col("quality") >= KEPT_FROM).drop(*VIEWS)
