@@ -27,6 +27,7 @@ ROUNDS = 2
 SURE = 0.98  # probability from which a view's guess serves the other as a label
 PSEUDO_WEIGHT = 0.3  # of a guessed label beside a given one
 KEPT_FROM = 0.5
+LABELLED = 200_000  # given labels to learn from, at most
 HASHED = 64  # places for sources and languages
 WORDS = 512  # places for words
 
@@ -122,14 +123,17 @@ def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
 
 def co_train(measured: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
     """The model learned from ``measures`` of documents and ``labels`` (``doc_id``,
-    ``quality`` 0 or 1). Every labelled document takes part, a fifth of them for
+    ``quality`` 0 or 1). Up to ``LABELLED`` labels, chosen by hash, take part, a fifth of them for
     calibration only; every other document may be labelled by the views. None
     if the labels don't hold both kinds of quality, in either part."""
     given = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
              .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")))
+    if (n := given.count()) > LABELLED:
+        chosen = F.pmod(F.xxhash64(F.lit("chosen"), "doc_id"), F.lit(1 << 30))
+        given = given.where(chosen < int(0.9 * LABELLED / n * (1 << 30)))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     rows = views(stored(
-        measured.select(F.col("doc.doc_id").alias("doc_id"), *MEASURES).join(given, "doc_id", "left")
+        measured.select(F.col("doc.doc_id").alias("doc_id"), *MEASURES).join(F.broadcast(given), "doc_id", "left")
         .select(*MEASURES, "label", F.when(F.col("label").isNotNull(), held).alias("held"), F.lit(1.0).alias("weight")),
         "quality-training"))
     counts = {(r["held"], r["label"]): r["count"]
