@@ -203,3 +203,20 @@ def test_long_quoted_field_is_one_field(spark):
     rows, bad = csv_text.parse_declared(df, ["name", "id"], lambda c: T.IntegerType() if c == "id" else T.StringType())
     assert [(r["id"], r["name"]) for r in rows.collect()] == [(7, text)]
     assert [tuple(r) for r in bad.collect()] == [("f", 5, "type")]
+
+
+def test_lines_of_a_file_that_several_tasks_read_keep_their_numbers(spark, tmp_path):
+    texts = {"a.csv": "id,name\n" + "".join(f"{i},n{i}\r\n" for i in range(200)), "b.csv": "id\n\n7\r\r\n8"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        lines = csv_text.read_csv_lines(spark, str(tmp_path))
+        tasks = lines.select("line").rdd.getNumPartitions()
+        got = {(r["source_file"].rsplit("/", 1)[1], r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 10
+    assert got == {("a.csv", 1): "id,name"} | {("a.csv", i + 2): f"{i},n{i}" for i in range(200)} | {
+        ("b.csv", 1): "id", ("b.csv", 2): "", ("b.csv", 3): "7\r", ("b.csv", 4): "8"}
