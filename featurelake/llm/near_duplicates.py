@@ -8,9 +8,9 @@ Jaccard similarity. Throwing stops once every coordinate is hit, after about
 k log k darts however long the text is.
 
 Texts with the same shingles become one node. Nodes that agree on a band of
-coordinates meet in a bucket and are compared with its first member. Where that
-leaves several classes in a bucket, it is split by further coordinates until all
-members of different classes can be compared. Signatures
+coordinates meet in a bucket. Each is first compared with the smallest node it
+meets, which joins most texts of a class. Then all members of a bucket that are
+still in different classes are compared, however large the bucket is. Signatures
 only rule pairs out: a link needs a similarity that was counted from the texts'
 shingles. Links are joined into classes.
 """
@@ -18,7 +18,6 @@ shingles. Links are joined into classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +37,6 @@ BANDS, ROWS = 21, 6
 #: Signatures estimate similarity with a standard deviation of 0.035 at 0.8.
 #: Pairs are ruled out at more than three of them below.
 SLACK = 0.11
-#: Buckets of up to so many members have all their pairs compared.
-ALL_PAIRS = 64
-FURTHER = 2  # coordinates that split a larger bucket
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 512, 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -232,62 +228,47 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
-def _crowded_pairs(crowd: DataFrame) -> DataFrame | None:
-    """Pairs of different classes that may be similar, from buckets that hold
-    several; None if no bucket does. ``crowd`` has ``node``, ``class``, ``signature``, its ``sketch``, ``band``
-    and ``bucket``. The join itself rules out pairs whose sketches differ too much.
-
-    Larger buckets are split by further coordinates. Nodes that still share one
-    in the end agree in all coordinates but two, and have met its first and last
-    member in every turn."""
-    member = F.struct("class", "node")
-    small, ends = [], []
-    for used in range(ROWS, BANDS * ROWS, FURTHER):
-        mixed = (crowd.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(member).alias("low"), F.max(member).alias("high"))
-                 .where("low.class < high.class"))
-        crowd = stored(crowd.join(mixed, "bucket"), "crowded-buckets")
-        if crowd.isEmpty():
-            break
-        small.append(crowd.where(F.col("size") <= ALL_PAIRS).select("bucket", "node", "class", "sketch"))
-        crowd = crowd.where(F.col("size") > ALL_PAIRS)
-        ends.append(crowd.select("node", "class", F.explode(F.array("low", "high")).alias("end")))
-        at = (F.col("band") * ROWS + used) % (BANDS * ROWS)
-        further = F.substring("signature", 2 * at + 1, F.lit(2 * FURTHER))
-        crowd = crowd.select("node", "class", "signature", "sketch", "band", F.xxhash64("bucket", further).alias("bucket"))
-    if not small:
-        return None
-    # Buckets of all turns have names of their own, so one join serves them all.
-    few = reduce(DataFrame.unionByName, small)
-    others = _other(few, "bucket", "node", "class", "sketch")
-    within = few.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("class") < F.col("other_class")) & (
-        differing(F.col("sketch"), F.col("other_sketch")) <= (1 - SIMILAR + SLACK) * COORDINATES)).select("node", "other")
-    to_ends = reduce(DataFrame.unionByName, ends).where("class != end.class").select("node", F.col("end.node").alias("other"))
-    return within.unionByName(to_ends)
+def _buckets(signature: Column) -> Column:
+    return F.array(*[F.xxhash64(F.lit(band), F.substring(signature, 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)])
+
+
+def _pairs_between_classes(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """All pairs (``node``, ``other``) of different classes that share a bucket
+    and may be similar, each once. ``members`` has ``node``, ``class``, ``band`` and ``bucket``.
+
+    The join itself rules out pairs whose sketches differ too much, and those
+    that share an earlier bucket. Members of a bucket's largest class are not
+    set against each other, so many copies beside a few other texts cost little."""
+    sizes = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("size"))
+    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "class")).alias("most"), F.count(F.lit(1)).alias("classes"))
+               .where("classes > 1").select("bucket", F.col("most.class").alias("largest")))
+    marks = signed.select("node", sketch(F.col("signature")).alias("sketch"), _buckets(F.col("signature")).alias("buckets"))
+    mixed = stored(members.join(largest, "bucket").join(marks, "node"), "mixed-buckets")
+    others = _other(mixed, "node", "class", "bucket", "sketch", "buckets")
+    once = (F.col("class") < F.col("other_class")) | (F.col("other_class") == F.col("largest"))
+    close = differing(F.col("sketch"), F.col("other_sketch")) <= (1 - SIMILAR + SLACK) * COORDINATES
+    shared = F.zip_with("buckets", "other_buckets", lambda a, b: a == b)
+    return mixed.where("class != largest").join(
+        others, (F.col("bucket") == F.col("other_bucket")) & (F.col("class") != F.col("other_class")) & once & close
+        & (F.array_position(shared, True) == F.col("band") + 1)).select("node", "other")
 
 
 def similar_groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``component``, at least of all nodes that are similar to another one.
     ``nodes`` has each distinct ``signature`` once, with its id ``node`` and the
     ``text_key`` of a text in ``docs`` that has it."""
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)]
-    members = nodes.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
-    buckets = stored(members.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high"), "buckets")
+    members = nodes.select("node", F.posexplode(_buckets(F.col("signature"))).alias("band", "bucket"))
+    buckets = stored(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "buckets")
     signed = nodes.select("node", "signature")
     met = members.join(buckets, "bucket")
     shingles = _compared_shingles(met, nodes, docs)
-    # One member of a bucket stands for it first. That joins most texts of a class, and
-    # only members of different classes are left to compare.
-    links = _similar(met.where("node != low").select("node", F.col("low").alias("other")), signed, shingles)
-    joined = connected_components(links, "node", "other")
-    classed = stored(signed.join(joined, "node", "left").select(
-        "node", "signature", sketch(F.col("signature")).alias("sketch"), F.coalesce("component", "node").alias("class")), "first-classes")
-    # A bucket of two has made its only pair.
-    crowded = _crowded_pairs(met.where("size > 2").select("node", "band", "bucket").join(classed, "node"))
-    if crowded is None:
+    lowest = met.groupBy("node").agg(F.min("low").alias("other")).where("node != other")
+    joined = connected_components(_similar(lowest, signed, shingles), "node", "other")
+    named = stored(nodes.select("node").join(joined, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("class")), "first-classes")
+    open_pairs = stored(_pairs_between_classes(met.select("node", "band", "bucket").join(named, "node"), signed), "open-pairs")
+    if open_pairs.isEmpty():
         return joined
-    open_pairs = stored(crowded.distinct(), "open-pairs")
-    named = classed.select("node", "class")
     between = (_similar(open_pairs, signed, shingles).join(named, "node").join(_other(named, "node", "class"), "other")
                .select(F.col("class").alias("one"), F.col("other_class").alias("two")))
     merged = connected_components(between, "one", "two").withColumnRenamed("node", "class")

@@ -51,6 +51,19 @@ def test_only_similar_texts_share_a_class_in_a_crowd(spark):
     assert sum(got[i] == i - 1 for i in range(1, 800, 2)) >= 0.97 * 400
 
 
+def test_every_similar_pair_is_found_in_a_bucket_of_any_size(spark):
+    """Made-up texts of one template, at 0.74 to each other, in pairs at 0.86."""
+    rng = random.Random(5)
+    fresh = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    template, rows = fresh(152), []
+    for i in range(0, 1200, 2):
+        own = fresh(22)
+        rows += [(i, template + own), (i + 1, template + own[:9] + fresh(13))]
+    docs = spark.createDataFrame([(i, " ".join(text), "en", "s", 1) for i, text in rows], DOCS)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()}
+    assert [i for i in range(1200) if got[i] != i - i % 2] == []
+
+
 def test_sketches_differ_in_no_more_places_than_signatures(spark):
     rng = np.random.default_rng(2)
     pairs = []
