@@ -1,11 +1,14 @@
-"""A keyed current-state table kept as committed snapshots.
+"""A keyed current-state table kept as committed files.
 
-Each commit merges a batch of newer rows into the current rows (one partial
-``min(struct)`` aggregate keyed by the table key), writes the result as a
-new snapshot folder, and then replaces a small state document by rename.
-The state names the snapshot and the last input merged, so a restarted
+Each commit reduces a batch to one row per key, writes these rows as a folder
+of their own, and then replaces a small state document by rename. Readers
+merge the last snapshot with the batches committed since; after
+``MOST_BATCHES`` of them a commit merges all into a new snapshot. So a commit
+costs as much as its batch, not as much as the table.
+
+The state names the folders and the last input merged, so a restarted
 writer resumes after it: a batch is never merged twice and never skipped.
-Readers always see the snapshot of the last completed commit.
+Readers always see the rows of the last completed commit.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ from featurelake.operators.dedup import latest_per_key
 from featurelake.sources import lake
 
 STATE_FILE = "_state.json"
+MOST_BATCHES = 32
 
 
 def state(spark: SparkSession, root: str) -> dict:
-    """``{"last": ..., "snapshot": path or None, "commits": n}``."""
+    """``{"last": ..., "snapshot": path or None, "commits": n}`` and, where
+    batches were committed after the snapshot, their ``batches`` and how they
+    are merged (``key``, ``newest_first``)."""
     path = f"{root.rstrip('/')}/{STATE_FILE}"
     if not lake.exists(spark, path):
         return {"last": None, "snapshot": None, "commits": 0}
@@ -38,38 +44,46 @@ def upsert(spark: SparkSession, root: str, batch: DataFrame, key: str | Sequence
     records what was merged.
 
     Within the batch, per key the row with the greatest ``newest_first``
-    values wins (NULL lowest), then the smallest whole row. When the batch
-    is newer than everything stored (input arriving in order), a batch key
-    simply replaces the stored row: stored rows are filtered by an anti-join
-    on the batch's keys and only the batch is aggregated, so the stored table
-    is scanned and rewritten but never shuffled. Otherwise stored and batch
-    rows compete under the same ordering."""
+    values wins (NULL lowest), then the smallest whole row. Stored and batch
+    rows compete under the same ordering, when they are read. With
+    ``batch_is_newer`` a batch key replaces the stored row whatever the values:
+    stored rows are filtered by an anti-join on the batch's keys and written
+    again as a new snapshot. Keys have few rows each."""
     root = root.rstrip("/")
     keys = [key] if isinstance(key, str) else list(key)
     current = state(spark, root)
-    if current["snapshot"] is None:
-        merged = latest_per_key(batch, keys, newest_first)
-    elif batch_is_newer:
-        fresh = latest_per_key(batch, keys, newest_first)
-        stored = spark.read.parquet(current["snapshot"]).select(*batch.columns)
-        kept = stored.join(fresh.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        stored = spark.read.parquet(current["snapshot"]).select(*batch.columns)
-        merged = latest_per_key(stored.unionByName(batch), keys, newest_first)
-    snapshot = f"{root}/snapshots/{current['commits'] + 1:08d}"
-    merged.write.mode("overwrite").parquet(snapshot)
-    new_state = {"last": last, "snapshot": snapshot, "commits": current["commits"] + 1}
+    number = f"{current['commits'] + 1:08d}"
+    snapshot, batches = f"{root}/snapshots/{number}", []
+    merged = latest_per_key(batch, keys, newest_first, few_each=True)
+    if current["snapshot"] is not None and batch_is_newer:
+        stored = read(spark, root, batch.schema)
+        merged = stored.join(merged.select(*keys), on=keys, how="left_anti").unionByName(merged)
+    elif current["snapshot"] is not None and len(current.get("batches", [])) < MOST_BATCHES:
+        snapshot, batches = current["snapshot"], [*current.get("batches", []), f"{root}/batches/{number}"]
+    elif current["snapshot"] is not None:
+        merged = latest_per_key(_stored(spark, current, batch.columns).unionByName(batch), keys, newest_first, few_each=True)
+    merged.write.mode("overwrite").parquet(batches[-1] if batches else snapshot)
+    new_state = {"last": last, "snapshot": snapshot, "commits": current["commits"] + 1,
+                 "batches": batches, "key": keys, "newest_first": list(newest_first)}
     lake.write_text(spark, f"{root}/{STATE_FILE}", json.dumps(new_state))
     return new_state
 
 
+def _stored(spark: SparkSession, current: dict, columns: Sequence[str]) -> DataFrame:
+    """The rows of the snapshot and of the batches after it, not merged yet."""
+    folders = [current["snapshot"], *current.get("batches", [])]
+    return reduce(DataFrame.unionByName, [spark.read.parquet(folder).select(*columns) for folder in folders])
+
+
 def read(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current rows of the last commit (empty with ``schema`` before any)."""
     current = state(spark, root)
     if current["snapshot"] is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(current["snapshot"]).select(*schema.fieldNames())
+    if not current.get("batches"):
+        return _stored(spark, current, schema.fieldNames())
+    stored = _stored(spark, current, spark.read.parquet(current["snapshot"]).columns)  # whole rows break ties
+    return latest_per_key(stored, current["key"], current["newest_first"], few_each=True).select(*schema.fieldNames())
 
 
 # --- one commit per extract ----------------------------------------------------------------------

@@ -256,3 +256,18 @@ def test_merge_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert len(current_table.merge_by_extract(spark, root, feed, "k", "at", "changed")) == 1
     assert current() == {1: "old", 2: "a", 3: "c"}
     assert current_table.merge_by_extract(spark, root, feed, "k", "at", "changed") == []
+
+
+def test_a_commit_stores_its_batch_and_not_the_table_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_table, "MOST_BATCHES", 2)
+    root, schema = str(tmp_path), "k int, at int, v string"
+    stored = lambda: spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(root).count()
+    current = lambda: {r["k"]: r["v"] for r in current_table.read(spark, root, table.schema).collect()}
+    table = spark.createDataFrame([(k, 1, "first") for k in range(100)], schema)
+    current_table.upsert(spark, root, table, "k", ["at"], 0, batch_is_newer=False)
+    expected = {k: "first" for k in range(100)}
+    for last, rows, size in ((1, [(1, 2, "b"), (1, 3, "c")], 101), (2, [(1, 2, "late"), (200, 1, "new")], 103), (3, [(2, 1, "a")], 204)):
+        current_table.upsert(spark, root, spark.createDataFrame(rows, schema), "k", ["at"], last, batch_is_newer=False)
+        expected |= {1: {1: "c"}, 2: {200: "new"}, 3: {2: "a"}}[last]
+        assert current() == expected and stored() == size  # the third merges all into a new snapshot
+    assert current_table.state(spark, root)["batches"] == []
