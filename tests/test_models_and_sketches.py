@@ -29,6 +29,11 @@ def test_classifier_quality_and_calibration(spark, sf_large, tmp_path):
             assert abs(r["p"] - r["o"]) <= 0.03
 
 
+def test_models_read_stored_rows_instead_of_the_feed(spark, sf_mid):
+    _, train, scored = model_jobs.train_and_test(spark, sf_mid)
+    assert not [f for f in train.inputFiles() + scored.inputFiles() if "encounter_features" in f]
+
+
 def test_distinct_patients_estimate(spark, sf_mid):
     est = {r[0]: r[1] for r in approx_jobs.approx_distinct_patients_by_specialty(spark, sf_mid).collect()}
     _, exact = duckdb_rows(sf_mid, "SELECT coalesce(medical_specialty, 'Missing'), count(DISTINCT patient_nbr) "
