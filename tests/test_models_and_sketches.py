@@ -34,6 +34,14 @@ def test_models_read_stored_rows_instead_of_the_feed(spark, sf_mid):
     assert not [f for f in train.inputFiles() + scored.inputFiles() if "encounter_features" in f]
 
 
+def test_scoring_reduces_the_feed_once(spark, sf_mid, monkeypatch):
+    calls, real = [], model_jobs.tables.current_encounters
+    monkeypatch.setattr(model_jobs.tables, "current_encounters", lambda *a: calls.append(a) or real(*a))
+    scores = model_jobs.score_readmission_risk(spark, sf_mid)
+    recent = real(model_jobs.tables.features(spark, sf_mid)).where(f"extracted_at >= '{model_jobs.SCORING_CUTOFF}'")
+    assert len(calls) == 1 and scores.count() == recent.count()
+
+
 def test_distinct_patients_estimate(spark, sf_mid):
     est = {r[0]: r[1] for r in approx_jobs.approx_distinct_patients_by_specialty(spark, sf_mid).collect()}
     _, exact = duckdb_rows(sf_mid, "SELECT coalesce(medical_specialty, 'Missing'), count(DISTINCT patient_nbr) "
