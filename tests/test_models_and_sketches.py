@@ -42,6 +42,11 @@ def test_scoring_reduces_the_feed_once(spark, sf_mid, monkeypatch):
     assert len(calls) == 1 and scores.count() == recent.count()
 
 
+def test_profiles_read_stored_rows_instead_of_the_feed(spark, sf_mid):
+    profiles = model_jobs.cluster_encounter_profiles(spark, sf_mid)
+    assert not [f for f in profiles.inputFiles() if "encounter_features" in f]
+
+
 def test_distinct_patients_estimate(spark, sf_mid):
     est = {r[0]: r[1] for r in approx_jobs.approx_distinct_patients_by_specialty(spark, sf_mid).collect()}
     _, exact = duckdb_rows(sf_mid, "SELECT coalesce(medical_specialty, 'Missing'), count(DISTINCT patient_nbr) "
