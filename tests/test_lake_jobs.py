@@ -53,3 +53,12 @@ def test_validation_writes_both_tables(spark, sf_small, tmp_path):
     all_rows = quality_jobs.validate_encounters(spark, sf_small, str(tmp_path)).count()
     clean, bad = (spark.read.parquet(str(tmp_path / name)).count() for name in ("clean", "quarantine"))
     assert clean > 0 and bad > 0 and clean + bad == all_rows == spark.read.parquet(f"{sf_small}/encounter_features.parquet").count()
+
+
+def test_version_diff_counts_both_versions_once(spark):
+    older = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    newer = spark.createDataFrame([(1, "a"), (2, None), (2, None), (2, None), (4, None)], "k int, v string")
+    diff = lake_jobs.version_diff(older, newer)
+    assert sorted(map(tuple, diff.collect()), key=str) == sorted(
+        [(1, "a", "removed"), (2, None, "added"), (2, None, "added"), (3, "c", "removed"), (4, None, "added")], key=str)
+    assert diff._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
