@@ -110,9 +110,7 @@ def merge_by_extract(spark: SparkSession, root: str, feed: DataFrame, key: str,
     if not names:
         return []
     folder = f"{root.rstrip('/')}/parts/{uuid.uuid4().hex}"
-    (latest_per_key(named, [key, EXTRACT], [change]).withColumn("_folder", F.translate(EXTRACT, ": ", "-_"))
-     .repartition("_folder", F.pmod(F.xxhash64(key), F.lit(_tasks_per_extract(spark, len(names)))))
-     .write.partitionBy("_folder").parquet(folder))
+    reduced_by_extract(named, key, change, _tasks_per_extract(spark, len(names))).write.partitionBy("_folder").parquet(folder)
     for i, name in enumerate(names, 1):
         part = {"folder": folder, "through": name}
         lake.write_text(spark, f"{root.rstrip('/')}/{STATE_FILE}", json.dumps(
@@ -120,6 +118,14 @@ def merge_by_extract(spark: SparkSession, root: str, feed: DataFrame, key: str,
     return names
 
 
+def reduced_by_extract(named: DataFrame, key: str, change: str, tasks: int) -> DataFrame:
+    """One row per key and extract, with the ``_folder`` of the extract. Rows are
+    dealt out once, ``tasks`` parts an extract, and both reduced and written there."""
+    dealt = named.withColumns({"_folder": F.translate(EXTRACT, ": ", "-_"),
+                               "_task": F.pmod(F.xxhash64(key), F.lit(tasks))}).repartition("_folder", "_task")
+    return latest_per_key(dealt, ["_folder", "_task", key, EXTRACT], [change]).drop("_task")
+
+
 def _tasks_per_extract(spark: SparkSession, extracts: int) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // extracts)
 
@@ -132,4 +138,4 @@ def read_merged(spark: SparkSession, root: str, key: str, extract: str, schema)
         return spark.createDataFrame([], schema)
     committed = [spark.read.parquet(part["folder"]).where(F.col(EXTRACT) <= part["through"]) for part in parts]
     rows = reduce(DataFrame.unionByName, committed).select(*schema.fieldNames())
-    return latest_per_key(rows, key, [extract])
+    return latest_per_key(rows, key, [extract], few_each=True)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +272,12 @@ def test_a_commit_stores_its_batch_and_not_the_table_again(spark, tmp_path, monk
         expected |= {1: {1: "c"}, 2: {200: "new"}, 3: {2: "a"}}[last]
         assert current() == expected and stored() == size  # the third merges all into a new snapshot
     assert current_table.state(spark, root)["batches"] == []
+
+
+def test_an_extract_is_dealt_out_once(spark):
+    rows = spark.createDataFrame([(k, v, changed, "2025-01-01 00:00:00") for k, v, changed in ((1, "a", 1), (1, "b", 2), (2, "c", None))],
+                                 f"k int, v string, changed int, {current_table.EXTRACT} string")
+    reduced = current_table.reduced_by_extract(rows, "k", "changed", 3)
+    assert len(re.findall("Exchange ", reduced._jdf.queryExecution().executedPlan().toString())) == 1
+    assert sorted((r["k"], r["v"], r["_folder"]) for r in reduced.collect()) == [
+        (1, "b", "2025-01-01_00-00-00"), (2, "c", "2025-01-01_00-00-00")]
