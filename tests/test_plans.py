@@ -7,6 +7,8 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from featurelake.operators import transforms
 from featurelake.plans import readmission as rm
 from featurelake.sources import tables
@@ -48,5 +50,12 @@ def test_reports_reduce_current_encounters_over_their_own_columns(spark, sf_smal
     assert re.search(pruned, plan)
 
 
+@pytest.mark.parametrize("report", ["readmission_rate_by_discharge_disposition", "readmission_trend_by_month"])
+def test_whole_rows_are_filtered_before_they_are_shuffled(spark, sf_small, report):
+    from featurelake.plans import report_jobs
+    plan = plan_text(getattr(report_jobs, report)(spark, sf_small))
+    assert re.search(r"BroadcastHashJoin \[\(xxhash64\(encounter_id#\d+L, 42\) & 1048575\)\], \[_number#\d+L\], LeftSemi", plan)
+
+
 def test_sf_folders_exist():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
