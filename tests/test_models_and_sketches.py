@@ -34,6 +34,11 @@ def test_models_read_stored_rows_instead_of_the_feed(spark, sf_mid):
     assert not [f for f in train.inputFiles() + scored.inputFiles() if "encounter_features" in f]
 
 
+def test_calibration_reads_stored_rows_instead_of_the_feed(spark, sf_mid):
+    by_age = model_jobs.evaluate_readmission_by_age(spark, sf_mid)
+    assert not [f for f in by_age.inputFiles() if "encounter_features" in f]
+
+
 def test_scoring_reduces_the_feed_once(spark, sf_mid, monkeypatch):
     calls, real = [], model_jobs.tables.current_encounters
     monkeypatch.setattr(model_jobs.tables, "current_encounters", lambda *a: calls.append(a) or real(*a))
