@@ -10,6 +10,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 
@@ -281,3 +282,13 @@ def test_an_extract_is_dealt_out_once(spark):
     assert len(re.findall("Exchange ", reduced._jdf.queryExecution().executedPlan().toString())) == 1
     assert sorted((r["k"], r["v"], r["_folder"]) for r in reduced.collect()) == [
         (1, "b", "2025-01-01_00-00-00"), (2, "c", "2025-01-01_00-00-00")]
+
+
+def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(spark.conf.get(name)), write(self, *a, **b))[1])
+    before = spark.conf.get(name)
+    rows = spark.range(100).selectExpr("id", "id % 2 AS side")
+    path = lake.sink_parquet_partitioned(rows, str(tmp_path), "gold", "v1", ["side"])
+    assert seen == ["64"] and spark.conf.get(name) == before
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(i, i % 2) for i in range(100)}
