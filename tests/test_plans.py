@@ -11,7 +11,9 @@ import pytest
 
 from featurelake.operators import transforms
 from featurelake.plans import readmission as rm
+from featurelake.session import setting
 from featurelake.sources import tables
+from featurelake.streaming import streams
 
 
 def plan_text(df) -> str:
@@ -57,5 +59,9 @@ def test_whole_rows_are_filtered_before_they_are_shuffled(spark, sf_small, repor
     assert re.search(r"BroadcastHashJoin \[\(xxhash64\(encounter_id#\d+L, 42\) & 1048575\)\], \[_number#\d+L\], LeftSemi", plan)
 
 
+def test_current_encounters_are_brought_together_before_they_are_sorted(spark, sf_small):
+    assert "REPARTITION_BY_COL" in plan_text(tables.current_encounters(tables.features(spark, sf_small)))
+
+
 def test_sf_folders_exist():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
