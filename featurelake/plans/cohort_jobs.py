@@ -156,14 +156,16 @@ def release_study_extract(spark: SparkSession, data_dir: str, secret: str | None
     secret = secret or os.environ.get("STUDY_SECRET", "study-1")
     path = root or run_dir(spark, "study-extract")
     feed = tables.features(spark, data_dir)
-    current = tables.with_label(tables.current_encounters(feed).where(_registered()), tables.targets(spark, data_dir))
+    # Who is released, and under which number, is settled over four columns. Whole encounters are reduced once, for the extract.
+    people = tables.stored(spark, tables.current_encounters(feed, ["patient_nbr", *DEMOGRAPHICS]).where(_registered()))
     group = F.struct(*DEMOGRAPHICS)
-    sizes = current.select(group.alias("_of"), "patient_nbr").distinct().groupBy("_of").agg(F.count(F.lit(1)).alias("_patients"))
-    placed = current.join(sizes, group == F.col("_of"))
-    released = placed.where(F.col("_patients") >= SMALLEST_GROUP)
-    numbers = prior_counts(released.select("encounter_id", "patient_nbr"), "patient_nbr", "encounter_id", {}).select("encounter_id", "prior_rows")
+    sizes = people.select(group.alias("_of"), "patient_nbr").distinct().groupBy("_of").agg(F.count(F.lit(1)).alias("_patients"))
+    placed = people.join(sizes, group == F.col("_of"))
+    numbers = prior_counts(placed.where(F.col("_patients") >= SMALLEST_GROUP).select("encounter_id", "patient_nbr"),
+                           "patient_nbr", "encounter_id", {}).select("encounter_id", "prior_rows")
+    current = tables.with_label(tables.current_encounters(feed), tables.targets(spark, data_dir))
     left_out = {"encounter_id", "patient_nbr", "last_updated_ts", "extracted_at"}
-    extract = released.join(numbers, "encounter_id").select(
+    extract = current.join(numbers, "encounter_id").select(
         F.sha2(F.concat(F.lit(f"{secret}_"), F.col("patient_nbr").cast("string")), 256).alias("patient_key"),
         (F.col("prior_rows") + 1).alias("encounter_no"), *[c for c in feed.columns if c not in left_out], rm.LABEL_COLUMN)
     extract.write.parquet(f"{path}/extract")

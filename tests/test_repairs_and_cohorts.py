@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelake.operators.dedup import latest_per_key
 from featurelake.operators.matching import matched_pairs
-from featurelake.plans import cohort_jobs, csv_jobs, rebuild_jobs, stages
+from featurelake.plans import cohort_jobs, csv_jobs, quality_jobs, rebuild_jobs, stages
 from featurelake.plans import readmission as rm
 from featurelake.sources import erasure, lake, tables
 
@@ -167,3 +167,10 @@ def test_released_groups_are_large_and_the_secret_changes_keys_only(spark, sf_sm
     assert one.join(two, "patient_key", "left_semi").isEmpty() and one.drop("patient_key").exceptAll(two.drop("patient_key")).isEmpty()
     report = {r["released"]: r["encounters"] for r in spark.read.parquet(str(tmp_path / "made-up-1" / "report")).collect()}
     assert report[True] == one.count() and report.get(False, 0) > 0
+
+
+def test_release_is_settled_over_few_columns(spark, sf_small, monkeypatch):
+    kept, stored_rows = [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda session, rows: (kept.append(set(rows.columns)), stored_rows(session, rows))[1])
+    cohort_jobs.release_study_extract(spark, sf_small)
+    assert kept == [{"encounter_id", "patient_nbr", "race", "gender", "age"}]
