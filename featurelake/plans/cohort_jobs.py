@@ -53,12 +53,14 @@ def repair_missed_changes(spark: SparkSession, data_dir: str, lake_root: str | N
     other versions stay as they are."""
     root = lake_root or run_dir(spark, "missed-changes")
     feed = tables.features(spark, data_dir)
-    current = tables.with_label(tables.current_encounters(feed), tables.targets(spark, data_dir)).drop(rm.LABEL_COLUMN)
+    current = tables.current_encounters(feed)
     changed, until = F.col("last_updated_ts"), F.col("extracted_at")
     after = F.coalesce("previous_extract", F.lit(lake.DEFAULT_WATERMARK).cast("timestamp_ntz"))
     reason = F.when(changed.isNull(), "no_time").when(changed <= after, "late").when(changed > until, "after_run")
-    missed = (current.join(quality_jobs.extract_sequence(feed), "extracted_at").withColumn("reason", reason)
-              .where("reason is not null").select("reason", *current.columns))
+    # One row an extract: sent to all tasks, so that the encounters stay where their labels join them.
+    skipped = (current.join(F.broadcast(quality_jobs.extract_sequence(feed)), "extracted_at").withColumn("reason", reason)
+               .where("reason is not null").select("reason", *feed.columns))
+    missed = tables.with_label(skipped, tables.targets(spark, data_dir)).drop(rm.LABEL_COLUMN)
     gold = rm.gold_transform(rm.silver_transform(missed), GOLD_LOAD_STAMP)
     lake.sink_parquet_partitioned(gold, root, "gold", REPAIR_VERSION, [rm.LABEL_COLUMN])
     lake.publish_feature_mappings(spark, root, REPAIR_VERSION, rm.CODEBOOKS, GOLD_LOAD_STAMP)

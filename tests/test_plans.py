@@ -63,5 +63,12 @@ def test_current_encounters_are_brought_together_before_they_are_sorted(spark, s
     assert "REPARTITION_BY_COL" in plan_text(tables.current_encounters(tables.features(spark, sf_small)))
 
 
+def test_labels_join_current_encounters_where_they_are(spark, sf_small):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        current = tables.current_encounters(tables.features(spark, sf_small))
+        plan = plan_text(tables.with_label(current, tables.targets(spark, sf_small)))
+    assert plan.count("Exchange hashpartitioning(encounter_id") == 2  # the feed's and the labels'
+
+
 def test_sf_folders_exist():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
