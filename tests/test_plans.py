@@ -63,6 +63,11 @@ def test_current_encounters_are_brought_together_before_they_are_sorted(spark, s
     assert "REPARTITION_BY_COL" in plan_text(tables.current_encounters(tables.features(spark, sf_small)))
 
 
+def test_pruned_current_encounters_are_brought_together_before_they_are_sorted(spark, sf_small):
+    settled = plan_text(tables.current_encounters(tables.features(spark, sf_small), ["age"])).split("Union")[1]
+    assert re.search(r"Exchange hashpartitioning\(encounter_id#\d+L, \d+\), REPARTITION_BY_COL", settled)
+
+
 def test_labels_join_current_encounters_where_they_are(spark, sf_small):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         current = tables.current_encounters(tables.features(spark, sf_small))
