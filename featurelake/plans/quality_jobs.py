@@ -197,13 +197,10 @@ def check_encounters(feed: DataFrame, labels: DataFrame) -> DataFrame:
 def write_checked(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Valid rows to the clean table, failing rows with their rules to the
     quarantine table; the check is computed once and reused by both writes."""
-    checked = checked.persist()
-    try:
-        valid = F.size("failed") == 0
-        checked.where(valid).drop("failed").write.mode("overwrite").parquet(clean_path)
-        checked.where(~valid).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    checked = tables.stored(checked.sparkSession, checked)  # as Parquet, a small part of what a cache of whole rows takes
+    valid = F.size("failed") == 0
+    checked.where(valid).drop("failed").write.mode("overwrite").parquet(clean_path)
+    checked.where(~valid).write.mode("overwrite").parquet(quarantine_path)
 
 
 def validate_encounters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

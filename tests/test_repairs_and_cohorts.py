@@ -174,3 +174,12 @@ def test_release_is_settled_over_few_columns(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tables, "stored", lambda session, rows: (kept.append(set(rows.columns)), stored_rows(session, rows))[1])
     cohort_jobs.release_study_extract(spark, sf_small)
     assert kept == [{"encounter_id", "patient_nbr", "race", "gender", "age"}]
+
+
+def test_checked_rows_are_stored_once(spark, tmp_path, monkeypatch):
+    kept, stored_rows = [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda session, rows: (kept.append(rows.columns), stored_rows(session, rows))[1])
+    rows = spark.sql("SELECT id, IF(id < 3, array('age'), array()) AS failed FROM range(10)")
+    quality_jobs.write_checked(rows, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    assert kept == [["id", "failed"]]
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("clean", "quarantine")] == [7, 3]
