@@ -75,5 +75,11 @@ def test_labels_join_current_encounters_where_they_are(spark, sf_small):
     assert plan.count("Exchange hashpartitioning(encounter_id") == 2  # the feed's and the labels'
 
 
+def test_extract_watermarks_are_sent_to_the_rows(spark, sf_small, tmp_path):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_text(streams._with_lateness(tables.features(spark, sf_small), str(tmp_path / "none"), 0, 2))
+    assert "BroadcastHashJoin" in plan
+
+
 def test_sf_folders_exist():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
