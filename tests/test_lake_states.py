@@ -284,6 +284,13 @@ def test_an_extract_is_dealt_out_once(spark):
         (1, "b", "2025-01-01_00-00-00"), (2, "c", "2025-01-01_00-00-00")]
 
 
+def test_bronze_files_are_packed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a\nb"), (2, None), (3, "")], "id bigint, note string")
+    lake.sink_csv_versioned(rows, str(tmp_path), "v1")
+    assert any(name.endswith(".csv.gz") for name in lake.list_names(spark, f"{tmp_path}/bronze/v1"))
+    assert sorted(map(tuple, lake.scan_csv(spark, str(tmp_path), "v1", rows.schema).collect())) == [(1, "a\nb"), (2, None), (3, "")]
+
+
 def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(spark.conf.get(name)), write(self, *a, **b))[1])
