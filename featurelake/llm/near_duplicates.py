@@ -8,11 +8,19 @@ Jaccard similarity. Throwing stops once every coordinate is hit, after about
 k log k darts however long the text is.
 
 Texts with the same shingles become one node. Nodes that agree on a band of
-coordinates meet in a bucket. Each is first compared with the smallest node it
-meets, which joins most texts of a class. Then all members of a bucket that are
-still in different classes are compared, however large the bucket is. Signatures
-only rule pairs out: a link needs a similarity that was counted from the texts'
-shingles. Links are joined into classes.
+coordinates meet in a bucket. Each is first compared with the node that meets
+most others, which joins most texts of a class. Then members of a bucket that
+are still in different classes are compared, however large the bucket is.
+
+Texts of one template can all lie just below the wanted similarity, so a large
+bucket has far more pairs than links. Shingles tell most of them apart unseen:
+two texts that share no rare shingle have at most their common ones in common,
+and where those are too few, the pair can't be similar. So a text is compared
+with the few that share something rare with it, and with those that differ from
+the template as little as it does.
+
+Signatures and rare shingles only rule pairs out: a link needs a similarity that
+was counted from the texts' shingles. Links are joined into classes.
 """
 
 from __future__ import annotations
@@ -22,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.tables import stored
@@ -37,6 +45,11 @@ BANDS, ROWS = 21, 6
 #: Signatures estimate similarity with a standard deviation of 0.035 at 0.8.
 #: Pairs are ruled out at more than three of them below.
 SLACK = 0.11
+#: A shingle is rare if no more texts than these hold it.
+RARE = 10
+#: Bits that mark the texts to compare. They take 16 MB in every task's memory;
+#: beyond some ten million texts, more and more others pass with them.
+MARKS = 1 << 27
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 512, 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -205,22 +218,32 @@ def _other(table: DataFrame, *names: str) -> DataFrame:
     return table.select(*[F.col(name).alias("other" if name == "node" else f"other_{name}") for name in names])
 
 
-def _compared_shingles(met: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``shingles`` of every ``node`` that met another one. All later pairs are
-    made of these, so texts move once. They are always dealt out by key: that
-    needs no table small enough to be sent to all tasks, and disk in a fixed
-    proportion to the texts."""
-    wanted = nodes.join(met.select("node").distinct(), "node").select("node", "text_key")
-    texts = (docs.select(text_key().alias("text_key"), "text").join(wanted.hint("merge"), "text_key")
-             .groupBy("node").agg(F.first("text").alias("text")))
-    return stored(texts.select("node", _shingles(F.col("text")).alias("shingles")), "shingles")
+def _maybe_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``texts`` whose ``text_key`` is in ``wanted``, and few others:
+    each wanted key sets one of ``MARKS`` bits, which are sent to all tasks."""
+    place = F.pmod(F.xxhash64("text_key"), F.lit(MARKS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("part", part).join(F.broadcast(marks), "part")
+            .where(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).drop("part", "marks"))
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, shingles: DataFrame) -> DataFrame:
+def _compared_texts(met: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``signature`` and ``shingles`` of every ``node`` that met another one. All
+    later pairs are made of these, so texts move once, and only those that met."""
+    wanted = stored(nodes.join(met.select("node").distinct(), "node").select("node", "text_key", "signature"), "met-nodes")
+    likely = _maybe_among(docs.select(text_key().alias("text_key"), "text"), wanted)
+    texts = (likely.join(wanted.hint("merge"), "text_key").groupBy("text_key", "node")
+             .agg(F.first("signature").alias("signature"), F.first("text").alias("text")))
+    return stored(texts.select("node", "signature", _shingles(F.col("text")).alias("shingles")), "shingles")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (``node``, ``other``) whose texts are similar, each once."""
-    both = _ordered(pairs).join(signed, "node").join(_other(signed, "node", "signature"), "other")
+    both = _ordered(pairs).join(texts.select("node", "signature"), "node").join(_other(texts, "node", "signature"), "other")
     close = both.where(_may_be_similar("signature", "other_signature")).select("node", "other")
-    held = close.join(shingles, "node").join(_other(shingles, "node", "shingles"), "other")
+    held = close.join(texts.select("node", "shingles"), "node").join(_other(texts, "node", "shingles"), "other")
     return stored(held.where(_similarity(F.col("shingles"), F.col("other_shingles")) >= SIMILAR).select("node", "other"), "links")
 
 
@@ -232,44 +255,83 @@ def _buckets(signature: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(band), F.substring(signature, 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)])
 
 
-def _pairs_between_classes(members: DataFrame, signed: DataFrame) -> DataFrame:
+def _units(shingles: Column) -> Column:
+    """The hashes that ``_shingles`` packed."""
+
+    @F.arrow_udf("array<int>")
+    def unpacked(batch: pa.Array) -> pa.Array:
+        ends = np.cumsum(pc.binary_length(batch).to_numpy(zero_copy_only=False) // 4)
+        units = np.frombuffer(b"".join(batch.to_pylist()), np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(units, pa.int32()))
+
+    return unpacked(shingles)
+
+
+def _rare_and_common(texts: DataFrame) -> DataFrame:
+    """For every ``node`` its numbers of shingles (``units``) and of those that
+    aren't rare (``common``), and all nodes that share a rare one with it
+    (``sharing``; null if none)."""
+    alike = Window.partitionBy("unit")
+    rare = (texts.select("node", F.explode(_units(F.col("shingles"))).alias("unit"))
+            .withColumn("holders", F.count(F.lit(1)).over(alike)).where(F.col("holders") <= RARE)
+            .withColumn("sharing", F.when(F.col("holders") > 1, F.collect_list("node").over(alike))))
+    found = rare.groupBy("node").agg(F.count(F.lit(1)).alias("rare"), F.array_distinct(F.flatten(F.collect_list("sharing"))).alias("sharing"))
+    units = F.octet_length("shingles") / 4
+    return texts.select("node", units.alias("units")).join(found, "node", "left").select(
+        "node", "units", (F.col("units") - F.coalesce("rare", F.lit(0))).alias("common"), "sharing")
+
+
+def pairs_between_classes(members: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs (``node``, ``other``) of different classes that share a bucket
-    and may be similar, each once. ``members`` has ``node``, ``class``, ``band`` and ``bucket``.
+    and may be similar, each once. ``members`` has ``node``, ``class``, ``band``
+    and ``bucket``, ``texts`` the ``signature`` and ``shingles`` of each node.
 
-    The join itself rules out pairs whose sketches differ too much, and those
-    that share an earlier bucket. Members of a bucket's largest class are not
-    set against each other, so many copies beside a few other texts cost little."""
+    The join itself rules out pairs that share no rare shingle and too few
+    common ones, pairs whose sketches differ too much, and those that share an
+    earlier bucket. Members of a bucket's largest class are not set against each
+    other, so many copies beside a few other texts cost little."""
     sizes = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("size"))
     largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "class")).alias("most"), F.count(F.lit(1)).alias("classes"))
                .where("classes > 1").select("bucket", F.col("most.class").alias("largest")))
-    marks = signed.select("node", sketch(F.col("signature")).alias("sketch"), _buckets(F.col("signature")).alias("buckets"))
-    mixed = stored(members.join(largest, "bucket").join(marks, "node"), "mixed-buckets")
-    others = _other(mixed, "node", "class", "bucket", "sketch", "buckets")
+    mixed = stored(members.join(largest, "bucket"), "mixed-buckets")
+    open_texts = texts.join(mixed.select("node").distinct(), "node")
+    marks = open_texts.select("node", sketch(F.col("signature")).alias("sketch"), _buckets(F.col("signature")).alias("buckets"))
+    marked = stored(mixed.join(marks.join(_rare_and_common(open_texts), "node"), "node"), "marked-buckets")
+    others = _other(marked, "node", "class", "bucket", "sketch", "buckets", "units", "common")
     once = (F.col("class") < F.col("other_class")) | (F.col("other_class") == F.col("largest"))
+    needed = SIMILAR / (1 + SIMILAR) * (F.col("units") + F.col("other_units")) - 1e-6
+    enough = (F.least("common", "other_common") >= needed) | F.coalesce(F.array_contains("sharing", F.col("other")), F.lit(False))
     close = differing(F.col("sketch"), F.col("other_sketch")) <= (1 - SIMILAR + SLACK) * COORDINATES
     shared = F.zip_with("buckets", "other_buckets", lambda a, b: a == b)
-    return mixed.where("class != largest").join(
-        others, (F.col("bucket") == F.col("other_bucket")) & (F.col("class") != F.col("other_class")) & once & close
+    return marked.where("class != largest").join(
+        others, (F.col("bucket") == F.col("other_bucket")) & (F.col("class") != F.col("other_class")) & once & enough & close
         & (F.array_position(shared, True) == F.col("band") + 1)).select("node", "other")
 
 
+def _busiest(met: DataFrame) -> DataFrame:
+    """Each ``node`` with the one it meets (``other``) that meets most nodes."""
+    busy = F.struct(F.col("meets"), F.col("node"))
+    ranked = met.join(met.groupBy("node").agg(F.sum("size").alias("meets")), "node")
+    first = ranked.groupBy("bucket").agg(F.max(busy).alias("first"))
+    return met.join(first, "bucket").groupBy("node").agg(F.max("first").alias("first")).select(
+        "node", F.col("first.node").alias("other")).where("node != other")
+
+
 def similar_groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``component``, at least of all nodes that are similar to another one.
     ``nodes`` has each distinct ``signature`` once, with its id ``node`` and the
     ``text_key`` of a text in ``docs`` that has it."""
     members = nodes.select("node", F.posexplode(_buckets(F.col("signature"))).alias("band", "bucket"))
-    buckets = stored(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "buckets")
-    signed = nodes.select("node", "signature")
-    met = members.join(buckets, "bucket")
-    shingles = _compared_shingles(met, nodes, docs)
-    lowest = met.groupBy("node").agg(F.min("low").alias("other")).where("node != other")
-    joined = connected_components(_similar(lowest, signed, shingles), "node", "other")
-    named = stored(nodes.select("node").join(joined, "node", "left").select(
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = stored(members.join(stored(buckets, "buckets"), "bucket"), "met")
+    texts = _compared_texts(met, nodes, docs)
+    joined = connected_components(_similar(_busiest(met), texts), "node", "other")
+    named = stored(texts.select("node").join(joined, "node", "left").select(
         "node", F.coalesce("component", "node").alias("class")), "first-classes")
-    open_pairs = stored(_pairs_between_classes(met.select("node", "band", "bucket").join(named, "node"), signed), "open-pairs")
+    open_pairs = stored(pairs_between_classes(met.select("node", "band", "bucket").join(named, "node"), texts), "open-pairs")
     if open_pairs.isEmpty():
         return joined
-    between = (_similar(open_pairs, signed, shingles).join(named, "node").join(_other(named, "node", "class"), "other")
+    between = (_similar(open_pairs, texts).join(named, "node").join(_other(named, "node", "class"), "other")
                .select(F.col("class").alias("one"), F.col("other_class").alias("two")))
     merged = connected_components(between, "one", "two").withColumnRenamed("node", "class")
     return named.join(merged, "class", "left").select("node", F.coalesce("component", "class").alias("component"))

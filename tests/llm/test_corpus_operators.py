@@ -64,6 +64,22 @@ def test_every_similar_pair_is_found_in_a_bucket_of_any_size(spark):
     assert [i for i in range(1200) if got[i] != i - i % 2] == []
 
 
+def test_a_template_makes_few_pairs_to_compare(spark):
+    """Made-up texts of one template, all near the wanted similarity; only every other two are similar."""
+    rng = random.Random(7)
+    fresh = lambda n: [rng.getrandbits(30) for _ in range(n)]
+    template, rows = fresh(150), []
+    for i in range(0, 600, 2):
+        own = fresh(20)
+        rows += [(i, template + own), (i + 1, template + own[:8] + fresh(12))]
+    coordinates = bytes(2 * near_duplicates.COORDINATES + 8)  # the same for all, so that all meet
+    texts = spark.createDataFrame([(i, coordinates, np.array(units, np.uint32).tobytes()) for i, units in rows],
+                                  "node bigint, signature binary, shingles binary")
+    members = texts.select("node", F.col("node").alias("class"), F.lit(0).alias("band"), F.lit(1).alias("bucket"))
+    found = near_duplicates.pairs_between_classes(members, texts).collect()
+    assert sorted(tuple(sorted(pair)) for pair in found) == [(i, i + 1) for i in range(0, 600, 2)]
+
+
 def test_sketches_differ_in_no_more_places_than_signatures(spark):
     rng = np.random.default_rng(2)
     pairs = []
