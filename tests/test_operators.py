@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.operators import aggregates, dedup, graph, profiling, sketches
+from featurelake.operators import aggregates, dedup, graph, joins, profiling, sketches
 from featurelake.sources import csv_text
 
 
@@ -220,3 +220,12 @@ def test_lines_of_a_file_that_several_tasks_read_keep_their_numbers(spark, tmp_p
     assert tasks > 10
     assert got == {("a.csv", 1): "id,name"} | {("a.csv", i + 2): f"{i},n{i}" for i in range(200)} | {
         ("b.csv", 1): "id", ("b.csv", 2): "", ("b.csv", 3): "7\r", ("b.csv", 4): "8"}
+
+
+def test_a_large_feed_is_joined_to_its_labels_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    feed = spark.range(4000).select(F.col("id").alias("encounter_id"), F.lit("x").alias("race"))
+    labels = spark.range(2000, 4500).select(F.col("id").alias("encounter_id"), F.lit("NO").alias("readmitted"))
+    joined = joins.attach_labels(feed, labels, on="encounter_id")
+    shares = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4500 and max(shares) < 250
